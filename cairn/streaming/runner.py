@@ -73,6 +73,14 @@ def final_from_log(spark: SparkSession, path: str, keys: Sequence[str],
     return log.groupBy(*keys).agg(*[fn(v).alias(v) for v in values])
 
 
+def latest_from_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row emitted by the latest batch of an update log."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
 def await_all(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()

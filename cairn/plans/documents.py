@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import RegexTokenizer, Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +125,22 @@ def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.filter(F.col("n_docs") > 1).select("text_md5", "n_docs", "doc_ids")
 
 
+# -------------------------------------------------------------- word vectors
+def doc_word_vectors(spark: SparkSession, data_dir: str, dim: int = 10, window: int = 2,
+                     min_count: int = 5, partitions: int = 8) -> DataFrame:
+    """Word embeddings (dimension 10, context window 2) trained on the document words.
+
+    Spark's Word2Vec trains partitions in parallel and merges their updates;
+    only words seen ``min_count`` times enter the vocabulary.
+    """
+    docs = _docs(spark, data_dir).filter(F.col("text").isNotNull())
+    tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[\w']+", gaps=False,
+                            toLowercase=True).transform(docs)
+    model = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, inputCol="words",
+                     numPartitions=partitions, seed=11, maxIter=1).fit(tokens)
+    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+
+
 # ------------------------------------------------------------------- redact
 def redact_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with e-mail addresses and Luhn-valid card numbers masked, and their counts."""

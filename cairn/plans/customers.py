@@ -78,16 +78,16 @@ def standardize_encode(train: DataFrame, df: DataFrame, num: str, cat: str, key:
     """z-score of ``num`` with training mean and population sd (0 when the sd is 0), and a
     frequency-ordered index of ``cat`` (unseen values get the vocabulary size) with its one-hot."""
     train, df = fill_missing(train), fill_missing(df)
-    stats = train.agg(F.avg(num).alias("_mu"), F.stddev_pop(num).alias("_sd"))
-    z = F.when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col(num) - F.col("_mu")) / F.col("_sd"))
+    mu = train.agg(F.avg(num)).scalar()
+    sd = train.agg(F.stddev_pop(num)).scalar()
+    z = F.when(sd == 0, F.lit(0.0)).otherwise((F.col(num) - mu) / sd)
     indexer = StringIndexer(inputCol=cat, outputCol="_idx", stringOrderType="frequencyDesc",
                             handleInvalid="keep").fit(train)
     size = len(indexer.labels)
     coded = indexer.transform(df).withColumn("_idx", F.col("_idx").cast("int"))
     onehot = F.transform(F.sequence(F.lit(0), F.lit(size)),
                          lambda i: F.when(i == F.col("_idx"), 1.0).otherwise(0.0))
-    out = coded.crossJoin(F.broadcast(stats))
-    return out.select(key, z.alias(f"{num}_z"), F.col("_idx").alias("segment_index"),
+    return coded.select(key, z.alias(f"{num}_z"), F.col("_idx").alias("segment_index"),
                       onehot.alias("segment_onehot"))
 
 

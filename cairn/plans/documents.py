@@ -83,11 +83,9 @@ def encode_tokens_frame(docs: DataFrame, text: str, key: str, max_len: int | Non
     per_doc = per_doc.select(key, ids.alias("_ids"))
     all_docs = normed.select(key).join(per_doc, key, "left").select(
         key, F.coalesce("_ids", F.array().cast("array<int>")).alias("_ids"))
-    if max_len is None:
-        length = all_docs.agg(F.max(F.size("_ids")).alias("_max"))
-    else:
-        length = all_docs.sparkSession.range(1).select(F.lit(max_len).alias("_max"))
-    sized = all_docs.crossJoin(F.broadcast(length))
+    # The longest sequence is a scalar subquery, evaluated once and inlined.
+    length = all_docs.agg(F.max(F.size("_ids"))).scalar() if max_len is None else F.lit(max_len)
+    sized = all_docs.withColumn("_max", F.coalesce(length, F.lit(0)))
     n = F.size("_ids")
     padded = F.when(n >= F.col("_max"), F.slice("_ids", -F.col("_max"), F.col("_max"))) \
               .otherwise(F.concat("_ids", F.array_repeat(F.lit(0), F.col("_max") - n)))

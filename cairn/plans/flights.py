@@ -347,8 +347,8 @@ def flight_delay_slope(spark: SparkSession, data_dir: str) -> DataFrame:
                 .join(days, "fl_date", "left")
                 .withColumn("split", F.when(F.col("is_train_day"), "train").otherwise("eval")))
     x, y = F.col("dep_delay"), F.col("arr_delay")
-    alpha = f.filter(F.col("split") == "train").agg((F.sum(x * y) / F.sum(x * x)).alias("alpha"))
-    scored = f.crossJoin(F.broadcast(alpha))
+    alpha = f.filter(F.col("split") == "train").agg(F.sum(x * y) / F.sum(x * x)).scalar()
+    scored = f.withColumn("alpha", alpha)
     resid = y - F.col("alpha") * x
     return scored.groupBy("split").agg(F.first("alpha").alias("alpha"), F.count(F.lit(1)).alias("n"),
                                        F.sqrt(F.avg(resid * resid)).alias("rmse"))

@@ -24,6 +24,7 @@ from cairn.operators.window import top_k_per_group
 from cairn.session import output_path, read_table, use_utc
 from cairn.sources import tables
 from cairn.streaming import runner
+from cairn.streaming.windows import watermarked
 
 DEP_FIELDS = ["crs_dep_time", "dep_time", "wheels_off"]
 ARR_FIELDS = ["wheels_on", "crs_arr_time", "arr_time"]
@@ -463,7 +464,7 @@ def airport_delay_stream(spark: SparkSession, data_dir: str, size: str = "60 min
     events = expand_events(correct_times(_records(spark, data_dir), _airports(spark, data_dir)))
     events.filter(F.col("event") == "departed").write.mode("overwrite").parquet(f"{run_dir}/events")
     stream = runner.read_stream(spark, f"{run_dir}/events", single_file=False)
-    recent = (stream.withWatermark("event_time", "1 day")
+    recent = (watermarked(stream, "event_time", "1 day")
                     .groupBy(F.window("event_time", size, slide).alias("w"), "origin")
                     .agg(F.avg("dep_delay").alias("recent_dep_delay"),
                          F.count(F.lit(1)).alias("n_departures"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.session import output_path, read_table, table_path, use_utc
 from cairn.streaming import runner
-from cairn.streaming.windows import sliding_by_key
+from cairn.streaming.windows import sliding_by_key, watermarked
 
 SENSOR = ["latitude", "longitude", "highway", "direction", "lane"]
 LOCATION = ["latitude", "longitude", "highway", "direction"]
@@ -55,7 +55,7 @@ def lane_average_speeds(spark: SparkSession, data_dir: str, interval_minutes: in
     run_dir = run_dir or output_path(spark, "lane_speeds", uuid.uuid4().hex)
     stream = runner.read_stream(spark, table_path(data_dir, "lane_readings"))
     use_utc(spark)
-    out = average_speeds_frame(stream.withWatermark("timestamp", "1 day"), interval_minutes)
+    out = average_speeds_frame(watermarked(stream, "timestamp", "1 day"), interval_minutes)
     q = runner.start_update_log(out, f"{run_dir}/windows", f"{run_dir}/_chk", trigger=trigger)
     runner.await_all(q)
     return runner.latest_from_log(spark, f"{run_dir}/windows", ["window_start", "window_end", *SENSOR])

@@ -21,7 +21,7 @@ from cairn.operators.join import asof_join
 from cairn.session import output_path, read_table, table_path, use_utc
 from cairn.sources import tables
 from cairn.streaming import runner
-from cairn.streaming.windows import sliding_total, tumbling_count
+from cairn.streaming.windows import sliding_total, tumbling_count, watermarked
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def taxi_trips_last_5min(spark: SparkSession, data_dir: str, run_dir: str | None
     use_utc(spark)
     run_dir = run_dir or output_path(spark, "taxi_last_5min", uuid.uuid4().hex)
     stream = runner.read_stream(spark, table_path(data_dir, "taxi_points"))
-    counts = sliding_total(stream.withWatermark("event_ts", "1 day"), "event_ts", "300 seconds",
+    counts = sliding_total(watermarked(stream, "event_ts", "1 day"), "event_ts", "300 seconds",
                            "15 seconds", name="trips_last_5min")
     q = runner.start_update_log(counts, f"{run_dir}/windows", f"{run_dir}/_chk", trigger=trigger)
     runner.await_all(q)
@@ -180,7 +180,7 @@ def taxi_pickups_with_lateness(spark: SparkSession, data_dir: str, lateness: str
 def pickups_with_lateness_stream(stream: DataFrame, run_dir: str, lateness: str = "60 seconds",
                                  window: str = "60 seconds", trigger: dict | None = None) -> DataFrame:
     spark = stream.sparkSession
-    pickups = stream.filter(F.col("ride_status") == "pickup").withWatermark("event_ts", lateness)
+    pickups = watermarked(stream.filter(F.col("ride_status") == "pickup"), "event_ts", lateness)
     counts = tumbling_count(pickups, "event_ts", window, name="pickups")
     q = runner.start_update_log(counts, f"{run_dir}/counts", f"{run_dir}/_chk", trigger=trigger)
     runner.await_all(q)
@@ -216,7 +216,7 @@ def taxi_trigger_panes(spark: SparkSession, data_dir: str, every: str = "10 seco
     run_dir = run_dir or output_path(spark, "taxi_panes", uuid.uuid4().hex)
     trig = trigger or {"availableNow": True}
     stream = runner.read_stream(spark, table_path(data_dir, "taxi_points"))
-    acc = tumbling_count(stream.withWatermark("event_ts", "1 day"), "event_ts", "60 seconds", name="n")
+    acc = tumbling_count(watermarked(stream, "event_ts", "1 day"), "event_ts", "60 seconds", name="n")
     q_acc = runner.start_update_log(acc.select("window_start", "n"), f"{run_dir}/acc",
                                     f"{run_dir}/_chk/acc", trigger=trig)
 

@@ -23,6 +23,15 @@ def with_event_time(df: DataFrame, col: str | Column, lateness: str | None = Non
     return out
 
 
+def watermarked(df: DataFrame, col: str, delay: str) -> DataFrame:
+    """``withWatermark`` on ``col`` after casting it to TIMESTAMP.
+
+    Files written without a UTC flag load as TIMESTAMP_NTZ, which a watermark
+    rejects; the session zone is UTC, so the cast keeps the same instants.
+    """
+    return df.withColumn(col, F.col(col).cast("timestamp")).withWatermark(col, delay)
+
+
 def window_col(ts: str, size: str, slide: str | None = None) -> Column:
     return F.window(ts, size, slide) if slide else F.window(ts, size)
 

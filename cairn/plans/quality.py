@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from cairn.functions.hashing import stable_bucket
 from cairn.operators import ml
 from cairn.session import output_path, read_table
 
-TEXT_FEATURES = 1 << 18
+TEXT_FEATURES = 1 << 12
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,35 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.withColumn("split", split).withColumn("text", F.coalesce("text", F.lit("")))
 
 
-def text_classifier_stages(features: int = TEXT_FEATURES):
-    """Word tokens -> hashed term counts -> IDF weights -> logistic regression."""
-    return [RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"(?U)[\w']+", gaps=False),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
-            IDF(inputCol="_tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50)]
+# Character-class shares and length of the text: junk, shouting and markup move them.
+TEXT_STATS_SQL = """
+SELECT *,
+       length(regexp_replace(text, '[^A-Za-z]', '')) / greatest(length(text), 1) AS letter_share,
+       length(regexp_replace(text, '[^A-Z]', '')) / greatest(length(text), 1) AS upper_share,
+       length(regexp_replace(text, '[^0-9]', '')) / greatest(length(text), 1) AS digit_share,
+       length(regexp_replace(text, '[^ ]', '')) / greatest(length(text), 1) AS space_share,
+       ln(1 + length(text)) AS log_len
+FROM __THIS__
+"""
+TEXT_STATS = ["letter_share", "upper_share", "digit_share", "space_share", "log_len"]
+
+
+def text_classifier_stages(features: int = TEXT_FEATURES, with_terms: bool = False):
+    """Text statistics (and optionally hashed term counts) -> logistic regression.
+
+    Every stage is part of the saved pipeline, so scoring repeats the same
+    preprocessing.
+    """
+    stages = [SQLTransformer(statement=TEXT_STATS_SQL)]
+    inputs = list(TEXT_STATS)
+    if with_terms:
+        stages += [RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"(?U)[\w']+", gaps=False),
+                   HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=features),
+                   IDF(inputCol="_tf", outputCol="_idf")]
+        inputs.append("_idf")
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features"),
+               LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)]
+    return stages
 
 
 def scored_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

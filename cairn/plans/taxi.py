@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,16 +116,19 @@ def taxi_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- fare model
 def taxi_fare_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Linear fare regression on trip features; saved, reloaded and scored on the held-out 20%."""
+    """Fare regression (a random forest) on trip features; saved, reloaded and scored on the
+    held-out 20% of rides."""
     model_path = model_path or output_path(spark, "taxi_fare_model", uuid.uuid4().hex)
     feats = trip_features_frame(trips_frame(_points(spark, data_dir)))
     feats = feats.withColumn("_split", F.when(stable_bucket(10, "ride_id") < 8, "train").otherwise("eval"))
     feats = feats.withColumn("passenger_count", F.col("passenger_count").cast("double")).persist()
-    stages = [StringIndexer(inputCol="dayhour", outputCol="_dh", handleInvalid="keep"),
-              OneHotEncoder(inputCols=["_dh"], outputCols=["_dh_vec"], handleInvalid="keep"),
-              VectorAssembler(inputCols=["_dh_vec", "pickup_latitude", "pickup_longitude", "dlat", "dlon",
+    # A forest of shallow trees splits the day-hour code into its own ranges, where a
+    # one-hot of its 168 values would spread thin trip counts over as many coefficients;
+    # leaves of at least 10 trips keep it from fitting noise in small samples.
+    stages = [VectorAssembler(inputCols=["dayhour", "pickup_latitude", "pickup_longitude", "dlat", "dlon",
                                          "euclidean", "passenger_count"], outputCol="features"),
-              LinearRegression(featuresCol="features", labelCol="total_fare", regParam=0.01)]
+              RandomForestRegressor(featuresCol="features", labelCol="total_fare", numTrees=100, maxDepth=3,
+                                    minInstancesPerNode=10, seed=1)]
     train = feats.filter(F.col("_split") == "train")
     model = ml.save_and_reload(ml.fit_pipeline(train, stages), model_path)
     parts = []

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cairn.functions.text import normalize_text, redact, words
 from cairn.operators.window import global_row_number
-from cairn.session import read_table
+from cairn.session import read_table, spread
 from cairn.sources import tables
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 # ------------------------------------------------------------------ word count

@@ -83,3 +83,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df):
+    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
+
+    For CPU-heavy row work (JSON parsing, regular expressions over long text)
+    on a table stored in a few large row groups.  A large table already scans
+    into at least as many splits as there are cores, and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -102,3 +102,54 @@ def box_overlap(cells: DataFrame, regions: DataFrame, cell_deg: float, cell_cols
     on = F.least(F.col(cn), F.col(rn))
     area = F.greatest(oe - ow, F.lit(0.0)) * F.greatest(on - os_, F.lit(0.0))
     return pairs.withColumn("overlap_area", area).filter(F.col("overlap_area") > 0).drop("_gx", "_gy")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, from file sizes and column statistics."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], defaults: dict | None = None,
+           max_broadcast_bytes: int = 64 << 20) -> DataFrame:
+    """Left join to a dimension; a miss takes ``defaults``.
+
+    The dimension is broadcast only when the optimizer's size estimate is
+    below ``max_broadcast_bytes``; otherwise the join is left to the planner
+    (a shuffle join, or a broadcast chosen at run time from measured sizes).
+    """
+    side = F.broadcast(dim) if estimated_bytes(dim) <= max_broadcast_bytes else dim
+    out = df.join(side, list(on), "left")
+    for col, value in (defaults or {}).items():
+        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+    return out
+
+
+def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows whose key appears in ``keys`` (a semi-join: no key columns are added, no rows repeat)."""
+    return df.join(keys.select(*on).distinct(), list(on), "left_semi")
+
+
+def drop_matching(df: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows whose key does not appear in ``seen`` (an anti-join)."""
+    return df.join(seen.select(*on), list(on), "left_anti")
+
+
+def period_over_period(df: DataFrame, keys: Sequence[str], period: str, value: str,
+                       max_ratio: float | None = None) -> DataFrame:
+    """Each period's total joined to the same keys' previous period, with difference and ratio.
+
+    Totals per (keys, period) are computed once; the previous period is the
+    same table shifted by one, joined on (keys, period), an equi-join.
+    """
+    totals = df.groupBy(*keys, period).agg(F.sum(value).alias("curr"))
+    prev = totals.select(*keys, (F.col(period) + 1).alias(period), F.col("curr").alias("prev"))
+    both = totals.join(prev, [*keys, period])
+    ratio = F.when(F.col("prev") == 0, None).otherwise(F.col("curr") / F.col("prev"))
+    out = both.withColumn("diff", F.col("curr") - F.col("prev")).withColumn("ratio", ratio)
+    return out.filter(F.col("ratio") < max_ratio) if max_ratio is not None else out
+
+
+def merge_new(seen: DataFrame, found: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(new keys of ``found`` not in ``seen``, de-duplicated union of both)."""
+    new = found.join(seen.select(*on), list(on), "left_anti").dropDuplicates(list(on))
+    return new, seen.unionByName(found).dropDuplicates(list(on))

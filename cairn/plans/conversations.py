@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.join import estimated_bytes
 from cairn.session import read_table
 
 # A small default lexicon of common English, French, German and Spanish
@@ -32,12 +33,13 @@ def sentence_sentiment(turns: DataFrame, text: str, keys: list[str], lexicon: Da
     """One row per sentence with its score and magnitude.
 
     Sentences come from Spark's ``sentences`` splitter; words are lower-cased
-    and joined to the (small, broadcast) lexicon.
+    and joined to the lexicon, broadcast when its estimated size is small.
     """
     sents = turns.select(*keys, F.posexplode(F.sentences(F.col(text))).alias("sentence_idx", "words"))
     words = sents.select(*keys, "sentence_idx", F.explode("words").alias("word")).withColumn(
         "word", F.lower("word"))
-    hits = words.join(F.broadcast(lexicon), "word")
+    small = estimated_bytes(lexicon) <= 64 << 20
+    hits = words.join(F.broadcast(lexicon) if small else lexicon, "word")
     scored = hits.groupBy(*keys, "sentence_idx").agg(
         F.avg("polarity").alias("score"), F.sum(F.abs("polarity")).alias("magnitude"))
     return sents.select(*keys, "sentence_idx").join(scored, [*keys, "sentence_idx"], "left").fillna(

@@ -77,16 +77,17 @@ def export_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, cluster_by: Sequence[str] = (),
-                      mode: str = "overwrite") -> str:
-    """One folder per value of ``by``; rows sorted by ``cluster_by`` inside each file.
-
-    Shuffling on the partition column (plus the cluster columns) keeps each
-    partition's rows in few files, and the sort makes Parquet min/max
-    statistics selective for filters on the cluster columns.
+                      tiebreak: Sequence[str] = (), mode: str = "overwrite") -> str:
+    """One folder per value of ``by``; rows ordered by ``cluster_by`` inside it.
+
+    Rows are range-partitioned on (by, cluster_by..., tiebreak...), so each
+    task writes a contiguous slice: few files per folder, disjoint cluster-key
+    ranges across files (selective Parquet min/max statistics), and a hot
+    cluster key is split over several tasks by the tie-break columns instead
+    of landing in one.
     """
-    keys = [by, *cluster_by]
-    laid = df.repartition(F.col(by), *[F.col(c) for c in cluster_by]) if cluster_by else df.repartition(by)
-    laid = laid.sortWithinPartitions(*keys)
+    keys = [by, *cluster_by, *tiebreak]
+    laid = df.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     laid.write.mode(mode).partitionBy(by).parquet(path)
     return path
 

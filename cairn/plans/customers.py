@@ -62,7 +62,7 @@ v AS (SELECT seg, row_number() OVER (ORDER BY COUNT(*) DESC, seg) - 1 AS idx FRO
 n AS (SELECT COUNT(*) AS k FROM v)
 SELECT c.c_custkey, CASE WHEN s.sd = 0 THEN 0.0 ELSE (c.bal - s.mu) / s.sd END AS acctbal_z,
        CAST(v.idx AS INTEGER) AS segment_index,
-       list_transform(range(n.k + 1), lambda i: CASE WHEN i = v.idx THEN 1.0 ELSE 0.0 END) AS segment_onehot
+       CAST(list_transform(range(n.k + 1), lambda i: CASE WHEN i = v.idx THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS segment_onehot
 FROM c JOIN v USING (seg), s, n
 """
 

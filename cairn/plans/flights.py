@@ -177,7 +177,7 @@ m AS (SELECT origin, local_hour, AVG(dep_delay + taxi_out) AS avg_dep_delay FROM
       GROUP BY 1, 2)
 SELECT fl_date, carrier, fl_num, origin, dest, local_hour, dep_delay, taxi_out, distance,
        COALESCE(m.avg_dep_delay, 0) AS avg_dep_delay,
-       CASE WHEN arr_delay < 15 THEN 1.0 ELSE 0.0 END AS ontime, is_train_day
+       CAST(CASE WHEN arr_delay < 15 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS ontime, is_train_day
 FROM k LEFT JOIN m USING (origin, local_hour)
 """
 

@@ -63,7 +63,7 @@ def lane_average_speeds(spark: SparkSession, data_dir: str, interval_minutes: in
 
 # ------------------------------------------------------- current conditions
 CURRENT_CONDITIONS_SQL = """
-SELECT "timestamp", latitude, longitude, highway, direction, lane, speed,
+SELECT CAST(timezone('UTC', "timestamp") AS TIMESTAMP) AS "timestamp", latitude, longitude, highway, direction, lane, speed,
        concat_ws(',', CAST(latitude AS VARCHAR), CAST(longitude AS VARCHAR), highway, direction, CAST(lane AS VARCHAR)) AS sensor_id
 FROM lane_readings
 """
@@ -121,7 +121,8 @@ WITH w AS (SELECT r.*, time_bucket(INTERVAL 30 minute, "timestamp") - k * INTERV
            FROM lane_readings r, range(0, 2) AS t(k)),
 m AS (SELECT ws, latitude, longitude, highway, direction, AVG(speed) AS location_mean FROM w GROUP BY ALL)
 SELECT CAST(w.ws AS TIMESTAMP) AS window_start, CAST(w.ws + INTERVAL 60 minute AS TIMESTAMP) AS window_end,
-       w.latitude, w.longitude, w.highway, w.direction, w.lane, w."timestamp", w.speed, m.location_mean
+       w.latitude, w.longitude, w.highway, w.direction, w.lane,
+       CAST(timezone('UTC', w."timestamp") AS TIMESTAMP) AS "timestamp", w.speed, m.location_mean
 FROM w JOIN m USING (ws, latitude, longitude, highway, direction)
 WHERE w.speed < 0.5 * m.location_mean
 """

@@ -421,8 +421,6 @@ def flight_stream_scoring(spark: SparkSession, data_dir: str, run_dir: str | Non
     events = expand_events(correct_times(_records(spark, data_dir), _airports(spark, data_dir)))
     events.write.mode("overwrite").parquet(f"{run_dir}/events")
     stream = runner.read_stream(spark, f"{run_dir}/events", single_file=False)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {table}")
 
     zones = F.broadcast(_airports(spark, data_dir).select(F.col("airport").alias("origin"),
                                                           F.col("tz").alias("_tz")))
@@ -441,7 +439,9 @@ def flight_stream_scoring(spark: SparkSession, data_dir: str, run_dir: str | Non
                    .otherwise(F.col("p")))
         out = scored.select("event", "event_time", "fl_date", "carrier", "fl_num", "origin",
                             ontime.alias("ontime"))
-        out.write.mode("append").format("parquet").saveAsTable(table)
+        # The first batch of a run replaces the table; later batches append to it.  A
+        # restart resumes after the last committed batch, so nothing is replaced twice.
+        out.write.mode("overwrite" if batch_id == 0 else "append").format("parquet").saveAsTable(table)
 
     q = (stream.writeStream.option("checkpointLocation", f"{run_dir}/_chk")
                .foreachBatch(score_batch))

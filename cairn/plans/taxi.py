@@ -19,7 +19,6 @@ from cairn.functions.hashing import stable_bucket
 from cairn.operators import ml
 from cairn.operators.join import asof_join
 from cairn.session import output_path, read_table, table_path, use_utc
-from cairn.sources import tables
 from cairn.streaming import runner
 from cairn.streaming.windows import sliding_total, tumbling_count, watermarked
 

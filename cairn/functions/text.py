@@ -54,11 +54,16 @@ SENTENCE_MARKS = "?.!,¿"
 
 def normalize_text(col: Column, start: str = "<start>", end: str = "<end>") -> Column:
     """Lower case, no accents, spaced ``? . ! , ¿``, other characters to single spaces,
-    with start and end tokens.  Null stays null."""
+    with start and end tokens.  Null stays null.
+
+    Spacing the marks and then turning every other run of characters into one
+    space leaves exactly the runs of ASCII letters and the single marks,
+    separated by single spaces; so the text is built by extracting those
+    tokens in one regular-expression pass and joining them with spaces.
+    """
     lowered = strip_accents(F.lower(col))
-    spaced = F.regexp_replace(lowered, r"([?.!,¿])", " $1 ")
-    cleaned = F.regexp_replace(spaced, r"[^a-zA-Z?.!,¿]+", " ")
-    core = F.trim(cleaned)
+    tokens = F.regexp_extract_all(lowered, F.lit(r"[a-zA-Z]+|[?.!,¿]"), 0)
+    core = F.array_join(tokens, " ")
     return F.when(col.isNotNull(), F.concat(F.lit(start + " "), core, F.lit(" " + end)))
 
 

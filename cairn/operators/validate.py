@@ -66,11 +66,12 @@ def validate(df: DataFrame, constraints: DataFrame, min_domain_mass: float = 1.0
     present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     rules = [r for r in constraints.collect() if r["column_name"] not in set(environment)]
     found: list[tuple[str, str, int]] = []
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    missing = []
     for i, r in enumerate(rules):
         name = r["column_name"]
         if name not in present:
-            found.append((name, "missing_column", 0))
+            missing.append(name)
             continue
         c = F.col(name)
         if present[name] != r["data_type"]:
@@ -81,7 +82,9 @@ def validate(df: DataFrame, constraints: DataFrame, min_domain_mass: float = 1.0
             inside = c.isin(list(r["domain"]))
             aggs.append(F.count_if(c.isNotNull() & ~inside).alias(f"out{i}"))
             aggs.append(F.count(c).alias(f"nn{i}"))
-    values = df.agg(*aggs).first().asDict() if aggs else {}
+    values = df.agg(*aggs).first().asDict()
+    # A missing column affects every row.
+    found += [(name, "missing_column", values["_rows"]) for name in missing]
     for i, r in enumerate(rules):
         name = r["column_name"]
         if f"type{i}" in values:

@@ -34,23 +34,28 @@ def ingest_delimited(spark: SparkSession, path: str, fields: Sequence[str], load
     return raw.select(*clean, base.alias("filename"), F.to_date(F.lit(load_dt)).alias("load_dt"))
 
 
-def scan_shards(spark: SparkSession, root: str, prefix: str, fmt: str = "parquet") -> DataFrame:
-    """Union of the tables ``<root>/<prefix><suffix>``; ``suffix`` is a column.
-
-    A filter on ``suffix`` prunes whole shards: the suffix comes from the file
-    path, and a path-glob read lists only the matching folders.
-    """
-    df = spark.read.format(fmt).load(f"{root}/{prefix}*")
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    return df.withColumn("suffix", F.regexp_extract(folder, f"^{prefix}(.*)$", 1))
+def list_shards(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Suffixes of the folders ``<root>/<prefix><suffix>``, listed through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
-def read_shards(spark: SparkSession, root: str, prefix: str, suffixes: Sequence[str] | None = None,
+def scan_shards(spark: SparkSession, root: str, prefix: str, suffixes: Sequence[str] | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """Like :func:`scan_shards`, reading only the listed shards when ``suffixes`` is given."""
-    if not suffixes:
-        return scan_shards(spark, root, prefix, fmt)
-    paths = [f"{root}/{prefix}{s}" for s in suffixes]
-    df = spark.read.format(fmt).load(paths)
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    return df.withColumn("suffix", F.regexp_extract(folder, f"^{prefix}(.*)$", 1))
+    """Union of the tables ``<root>/<prefix><suffix>`` with ``suffix`` as a column.
+
+    Each shard is read as its own branch with a constant ``suffix``, so a
+    filter on ``suffix`` is pushed into the union, folds to false on the other
+    branches and prunes them: only matching shards are listed and scanned.
+    """
+    shards = list(suffixes) if suffixes else list_shards(spark, root, prefix)
+    if not shards:
+        raise ValueError(f"no shards {prefix}* under {root}")
+    parts = [spark.read.format(fmt).load(f"{root}/{prefix}{s}").withColumn("suffix", F.lit(s)) for s in shards]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -42,3 +42,18 @@ def test_partitioned_read_prunes_days(spark, tiny, scratch):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     days = {r["event_date"].isoformat() for r in one_day.select("event_date").distinct().collect()}
     assert days <= {"2026-03-03"}
+
+
+def test_shard_filter_scans_one_shard(spark, tiny, scratch):
+    from pyspark.sql import functions as F
+
+    from cairn.sources.files import scan_shards
+
+    root = f"{scratch}/shards"
+    orders = spark.read.parquet(f"{tiny}/orders.parquet")
+    for year in (1996, 1997, 1998):
+        orders.filter(F.year("o_orderdate") == year).write.mode("overwrite").parquet(f"{root}/orders_{year}")
+    one = scan_shards(spark, root, "orders_").filter(F.col("suffix") == "1997")
+    plan = plan_text(one)
+    assert "orders_1997" in plan and "orders_1996" not in plan and "orders_1998" not in plan
+    assert one.count() == orders.filter(F.year("o_orderdate") == 1997).count()

@@ -390,3 +390,19 @@ def case_lag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.lag("_mv", 2).over(w), F.lit(-1))
     out = m.withColumn("trend_3", F.when(tot > 0, 1).otherwise(-1))
     return out.select(*KEY, "date", "value", "prev_value", "trend_3")
+
+
+# ---------------------------------------------------------------- holidays
+def with_holidays(examples: DataFrame, date_col: str, holidays: DataFrame, horizon_days: int = 7,
+                  holiday_col: str = "holiday") -> DataFrame:
+    """Adds ``n_holidays``: holidays falling in [date, date + horizon).
+
+    Each example is expanded to its ``horizon_days`` days and equi-joined to
+    the holiday dates, so no range condition (and no nested-loop join) is
+    needed; examples without holidays get 0.
+    """
+    days = examples.select(date_col).distinct().select(
+        date_col, F.explode(F.sequence(F.col(date_col), F.date_add(date_col, horizon_days - 1))).alias("_d"))
+    hol = holidays.select(F.col(holiday_col).alias("_d")).distinct()
+    counts = days.join(hol, "_d").groupBy(date_col).agg(F.count(F.lit(1)).alias("n_holidays"))
+    return examples.join(counts, date_col, "left").fillna(0, ["n_holidays"])

@@ -99,3 +99,14 @@ def test_combine_matches_builtin_mean(spark):
 def test_sql_function(spark):
     udf.sql_function(spark, "twice", "x INT", "INT", "x * 2")
     assert spark.sql("SELECT twice(21) AS v").first().v == 42
+
+
+def test_holiday_counts(spark):
+    from cairn.plans.cases import with_holidays
+
+    ex = spark.createDataFrame([(dt.date(2026, 12, 20), 1), (dt.date(2026, 12, 30), 2), (dt.date(2026, 6, 1), 3)],
+                               "label_date date, k int")
+    # Made-up holiday calendar for the test.
+    hol = spark.createDataFrame([(dt.date(2026, 12, 25),), (dt.date(2027, 1, 1),)], "holiday date")
+    got = {r.k: r.n_holidays for r in with_holidays(ex, "label_date", hol, 7).collect()}
+    assert got == {1: 1, 2: 1, 3: 0}

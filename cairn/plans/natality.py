@@ -133,4 +133,6 @@ def natality_weight_model(spark: SparkSession, data_dir: str, model_path: str |
     parts = [ml.regression_report(model.transform(rows.filter(F.col("split") == s)), s, "weight_pounds")
              for s in ("train", "eval")]
     out = parts[0].unionByName(parts[1])
-    return spark.createDataFrame(out.collect(), out.schema)
+    result = out.collect()
+    rows.unpersist()
+    return spark.createDataFrame(result, out.schema)

@@ -71,7 +71,9 @@ def doc_quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_documents(spark, data_dir).persist()
     parts = [ml.classifier_report(scored.filter(F.col("split") == s), s, "label") for s in ("train", "eval")]
     out = parts[0].unionByName(parts[1])
-    return spark.createDataFrame(out.collect(), out.schema)
+    rows = out.collect()
+    scored.unpersist()
+    return spark.createDataFrame(rows, out.schema)
 
 
 def doc_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

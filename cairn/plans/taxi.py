@@ -135,7 +135,9 @@ def taxi_fare_model(spark: SparkSession, data_dir: str, model_path: str | None =
         scored = model.transform(feats.filter(F.col("_split") == split))
         parts.append(ml.regression_report(scored, split, "total_fare", log_ratio=True))
     out = parts[0].unionByName(parts[1])
-    return spark.createDataFrame(out.collect(), out.schema)
+    rows = out.collect()
+    feats.unpersist()
+    return spark.createDataFrame(rows, out.schema)
 
 
 # --------------------------------------------------------- last five minutes

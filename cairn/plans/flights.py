@@ -449,6 +449,8 @@ def flight_stream_scoring(spark: SparkSession, data_dir: str, run_dir: str | Non
                .foreachBatch(score_batch))
     q = q.trigger(**(trigger or {"availableNow": True})).start()
     runner.await_all(q)
+    # The batches wrote through their own session; drop any stale file listing of the table.
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 

@@ -110,3 +110,57 @@ def test_holiday_counts(spark):
     hol = spark.createDataFrame([(dt.date(2026, 12, 25),), (dt.date(2027, 1, 1),)], "holiday date")
     got = {r.k: r.n_holidays for r in with_holidays(ex, "label_date", hol, 7).collect()}
     assert got == {1: 1, 2: 1, 3: 0}
+
+
+def test_restrict_rows_by_viewer_domain(spark):
+    from cairn.operators.security import restrict_rows
+
+    # Made-up addresses and domains for the test.
+    df = spark.createDataFrame([(1, ["example.com"]), (2, ["Example.org", "example.net"]), (3, None)],
+                               "id long, allowed array<string>")
+    assert [r.id for r in restrict_rows(df, "ann@example.org", "allowed").collect()] == [2]
+    assert restrict_rows(df, "no-domain", "allowed").count() == 0
+
+
+def test_long_records_and_masked_copies(spark):
+    df = spark.createDataFrame([(1, "M", 2), (2, None, 1)], "id long, sex string, n int")
+    long = reshape.to_long_records(df, ["id"], {"sex": F.col("sex"), "n": F.col("n")})
+    assert sorted((r.id, r.name, r.value) for r in long.collect()) == [
+        (1, "n", "2"), (1, "sex", "M"), (2, "n", "1")]
+    aug = reshape.augment_masked(df, {"sex": F.lit("Unknown")}, ["id", "sex"]).collect()
+    assert len(aug) == 4 and {r.sex for r in aug} == {"M", None, "Unknown"}
+    assert all(len(r.key) == 56 for r in aug)
+
+
+def test_box_overlap_and_density(spark):
+    from cairn.operators.grid import overlap_density
+
+    cells = spark.createDataFrame([(0.0, 1.0, 0.0, 1.0, 10.0), (1.0, 2.0, 0.0, 1.0, 20.0)],
+                                  "west double, east double, south double, north double, d double")
+    regions = spark.createDataFrame([("r", 0.5, 1.5, 0.0, 0.5)],
+                                    "region string, west double, east double, south double, north double")
+    got = overlap_density(cells, regions, 1.0, "d", "region").first()
+    assert abs(got.population - (0.25 * 10 + 0.25 * 20)) < 1e-12 and got.n_cells == 2
+
+
+def test_latest_per_key_and_clearest_scene(spark):
+    from cairn.operators.grid import clearest_scenes
+    from cairn.operators.window import latest_per_key
+
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 3, 1.0), ("b", 2, 7.0)], "k string, t int, v double")
+    assert {r.k: r.v for r in latest_per_key(df, ["k"], [F.col("t")]).collect()} == {"a": 1.0, "b": 7.0}
+    scenes = spark.createDataFrame(
+        [(1, 1, 10.0, 0.0, 1.0, 0.0, 1.0), (2, 1, 5.0, 0.0, 1.0, 0.0, 1.0), (3, 1, 1.0, -5.0, 1.0, 0.0, 1.0)],
+        "scene_id long, month int, cloud double, west double, east double, south double, north double")
+    best = clearest_scenes(scenes, (-1.0, -1.0, 2.0, 2.0), ["month"], "cloud", "scene_id").first()
+    assert best.scene_id == 2
+
+
+def test_radar_clutter_flags_drop(spark):
+    from cairn.operators.grid import radar_clutter
+
+    gates = spark.createDataFrame(
+        [(0, 10.0, 1, 40.0, 0.1), (0, 20.0, 1, 40.0, 2.0), (1, 10.4, 1, 10.0, 0.0), (1, 20.2, 1, 30.0, 0.0)],
+        "sweep int, azimuth double, gate long, reflectivity double, velocity double")
+    flagged = radar_clutter(gates).collect()
+    assert [(r.sweep, r.azimuth) for r in flagged] == [(0, 10.0)]

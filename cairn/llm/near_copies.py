@@ -24,8 +24,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cairn.llm.common import (documents, free_name, rows_once, salted_left_join, share_package, stored,
                               text_or_empty)
@@ -108,6 +109,19 @@ def _shared_keys(postings: DataFrame) -> DataFrame:
                     .mapInArrow(_shared, "key long, doc long, leader long"))
 
 
+def _rare_keys(shared: DataFrame, sizes: DataFrame, needed: Column) -> DataFrame:
+    """``shared`` without each set's most frequent keys, one fewer than it shares with any similar set.
+
+    The rarest key that two similar sets share is left in both, whereas the
+    keys of a common passage no longer tie unrelated texts together.
+    """
+    kind = F.col("key").bitwiseAND(1)
+    lengths = shared.groupBy("key").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
+    order = Window.partitionBy("doc", kind).orderBy(F.desc("length"), "key")
+    return (shared.join(lengths, "key").join(sizes.select("doc", "n"), "doc")
+                  .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") >= needed).select("key", "doc"))
+
+
 def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the index of the first set that it is linked to, directly or not."""
     sizes = np.array([len(s) for s in sets])
@@ -214,7 +228,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     enough = (shared.groupBy("doc", F.col("key").bitwiseAND(1).alias("kind")).agg(F.count(F.lit(1)).alias("c"))
                     .join(classes.select("doc", "n"), "doc").filter(F.col("c") >= needed).select("doc").distinct())
     enough = stored(enough, "candidates")
-    links = _shared_keys(shared.select("key", "doc").join(enough, "doc", "left_semi"))
+    links = _shared_keys(_rare_keys(shared.select("key", "doc").join(enough, "doc", "left_semi"), classes, needed))
     groups = connected_components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
     blocks = stored(_blocks(groups.withColumnRenamed("node", "doc")), "blocks")
 

@@ -11,12 +11,13 @@ import functools
 import hashlib
 import os
 import re
+import struct
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
-#: Chunks to remember; then a worker starts afresh.  About 100 MB.
-REMEMBERED = 500_000
+#: Chunks to remember; then a worker starts afresh.  About 300 MB.
+REMEMBERED = 1_500_000
 # Splitting before a space is right unless that space lies inside a run of white space or ends the text in one.
 _UNSPLITTABLE = re.compile(r"\s \s|\s \Z")
 
@@ -33,7 +34,7 @@ class ChunkEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""

@@ -61,10 +61,11 @@ def text_statistics(rows: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame, text_col: str, host_col: str) -> DataFrame:
     """One row per line with a word: document row, host, place, hash of the normal form, words."""
-    text = text_or_empty(text_col)
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"),
-                       F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("_host"),
-                       F.xxhash64(text).alias("_text_hash"), F.posexplode(F.split(text, "\n", -1)).alias("_at", "_line"))
+    # Numbers given in the select that explodes would count lines.
+    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), text_or_empty(text_col).alias("_text"),
+                           F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("_host"))
+    rows = numbered.select("_row", "_host", F.xxhash64("_text").alias("_text_hash"),
+                           F.posexplode(F.split("_text", "\n", -1)).alias("_at", "_line"))
     normal = F.regexp_replace(F.trim(F.regexp_replace(F.lower("_line"), SPACE, " ")), "[0-9]", "0")
     return (rows.withColumn("_words", F.size(words(F.col("_line")))).filter("_words > 0")
                 .select("_row", "_host", "_text_hash", "_at", F.xxhash64(normal).alias("_hash"), "_words"))

@@ -20,6 +20,7 @@ from cairn.functions.timefn import add_day_if_before, local_to_utc, utc_offset_s
 from cairn.operators import aggregate as agg
 from cairn.operators import ml
 from cairn.operators.quantile import quantile_boundaries
+from cairn.operators.reshape import to_long_records
 from cairn.operators.window import top_k_per_group
 from cairn.session import output_path, read_table, use_utc
 from cairn.sources import tables
@@ -481,29 +482,20 @@ def airport_delay_stream(spark: SparkSession, data_dir: str, size: str = "60 min
 
 
 # ----------------------------------------------------------- long records
-BAND_EDGES = [(-10, "Early"), (10, "Ontime"), (20, "Delayed")]
+DELAY_LIMITS = (-10, 10, 20)
 
 
-def delay_band(c: Column) -> Column:
-    """'Early' below -10, 'Ontime' below 10, 'Delayed' below 20, else 'Late'; null stays null."""
-    expr = None
-    for edge, name in BAND_EDGES:
-        expr = F.when(c < edge, name) if expr is None else expr.when(c < edge, name)
-    return F.when(c.isNotNull(), expr.otherwise("Late"))
+def delay_range(minutes: Column) -> Column:
+    """The range between two of ``DELAY_LIMITS`` that a delay lies in, lower end included; null stays null."""
+    inner = [f"{low} to {high}" for low, high in zip(DELAY_LIMITS, DELAY_LIMITS[1:])]
+    names = [f"below {DELAY_LIMITS[0]}", *inner, f"{DELAY_LIMITS[-1]} or more"]
+    passed = sum((minutes >= limit).cast("int") for limit in DELAY_LIMITS)
+    return F.get(F.array(*map(F.lit, names)), passed)
 
 
 def flight_long_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights as long (name, value, group, start time) records; delays become bands and
-    values that are missing or unparsable are skipped."""
-    corrected = correct_times(_records(spark, data_dir), _airports(spark, data_dir))
-    group = F.xxhash64(*[F.col(c) for c in FLIGHT_COLUMNS]).cast("string")
-    values = {
-        "CARRIER": F.col("carrier"), "ORIGIN": F.col("origin"), "DEST": F.col("dest"),
-        "DEP_DELAY": delay_band(F.col("dep_delay")), "ARR_DELAY": delay_band(F.col("arr_delay")),
-        "CANCELLED": F.col("cancelled"),
-    }
-    recs = F.array(*[F.struct(F.lit(n).alias("data_name"), v.alias("data_value")) for n, v in values.items()])
-    long = corrected.select(group.alias("group_id"), F.col("dep_time").alias("start_time"),
-                            F.inline(recs))
-    return long.filter(F.col("data_value").isNotNull()).select(
-        "data_name", "data_value", "group_id", "start_time")
+    """One row per flight and measure, with delays as ranges; values that are no numbers are left out."""
+    number = {c: F.col(c).try_cast("double") for c in ("dep_delay", "arr_delay", "taxi_out", "taxi_in", "distance")}
+    readings = {c: delay_range(v) if c.endswith("delay") else v for c, v in number.items()}
+    return to_long_records(_records(spark, data_dir), ["fl_date", "carrier", "fl_num", "origin", "dest"], readings,
+                           name="measure", value="reading")

@@ -108,14 +108,16 @@ def natality_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                     split: str | None = None) -> DataFrame:
     """Repeatable Bernoulli sample; with ``split`` it samples inside that preprocessing split.
 
-    Each row is kept independently (equal rows too), with a per-partition
-    random stream fixed by ``seed``, so the same input files give the same rows.
+    Each row is kept independently (equal rows too), by a hash of ``seed`` and
+    its place in its file, so the result does not depend on how files are split.
     """
     births = _births(spark, data_dir)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    births = births.filter(F.shiftrightunsigned(place, 11) / float(1 << 53) < fraction)
     if split is not None:
         births = births.filter(F.when(stable_bucket(4, "year", "month") == 0, "eval")
                                .otherwise("train") == split)
-    return births.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return births
 
 
 # --------------------------------------------------------------- weight model

@@ -79,7 +79,7 @@ def parse_mdyy(text) -> F.Column:
 
 
 def conform(readings: DataFrame) -> DataFrame:
-    return readings.select(F.trim("loc_id").alias("loc_id"), "lat", "lng",
+    return readings.select(F.regexp_replace("loc_id", r"^\s+|\s+$", "").alias("loc_id"), "lat", "lng",
                            parse_mdyy(F.col("date")).alias("obs_date"), "low_temp", "high_temp", "precip")
 
 
@@ -109,6 +109,6 @@ def great_circle_km(lat, lng, lat0: float, lon0: float):
 def weather_nearest_stations(spark: SparkSession, data_dir: str, lat0: float = 40.0,
                              lon0: float = -100.0, k: int = 10) -> DataFrame:
     """The ``k`` stations nearest to (lat0, lon0) (a top-k report)."""
-    stations = _obs(spark, data_dir).select(F.trim("loc_id").alias("loc_id"), "lat", "lng").distinct()
+    stations = _obs(spark, data_dir).select(F.regexp_replace("loc_id", r"^\s+|\s+$", "").alias("loc_id"), "lat", "lng").distinct()
     d = stations.withColumn("dist_kms", great_circle_km(F.col("lat"), F.col("lng"), lat0, lon0))
     return d.orderBy("dist_kms", "loc_id", "lat", "lng").limit(k)

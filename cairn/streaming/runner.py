@@ -27,7 +27,9 @@ def read_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if single_file is None:
-        single_file = path.rstrip("/").rsplit("/", 1)[-1].endswith("." + fmt)
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+        single_file = not files.getFileStatus(place).isDirectory()
     if single_file:
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)

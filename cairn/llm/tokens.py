@@ -2,7 +2,8 @@
 
 The library needs about a microsecond a byte.  Words repeat, so their ids are
 remembered: a text is split before its spaces and each distinct chunk encoded
-once per Python worker.
+once per Python worker.  New plain words are encoded together, since a call
+costs as much as a word, and without the punctuation that follows them.
 """
 
 from __future__ import annotations
@@ -12,14 +13,25 @@ import hashlib
 import os
 import re
 import struct
+from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Chunks to remember; then a worker starts afresh.  About 300 MB.
 REMEMBERED = 1_500_000
 # Splitting before a space is right unless that space lies inside a run of white space or ends the text in one.
 _UNSPLITTABLE = re.compile(r"\s \s|\s \Z")
+# Tokens never span a letter or digit and one of these.
+_ENDINGS = ".,;:!?#*$%&)"
+_MARK = "|"
+_TOGETHER = 1_000
+
+
+def _is_plain(word: str) -> bool:
+    """Only letters and digits, of alphabets that every version of Unicode classifies alike."""
+    return word.isalnum() and max(word) < "\u0530"
 
 
 class ChunkEncoder:
@@ -31,6 +43,8 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {"": b""}
+        self._mark = self._encode([_MARK])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -44,11 +58,38 @@ class ChunkEncoder:
         known = self._known
         if len(known) > REMEMBERED:
             known.clear()
-        new = [c for c in set(chunks) if c not in known]
+            self._endings = {"": b""}
+        new = set(chunks).difference(known)
         if new:
-            known.update(zip(new, self._encode([" " + c for c in new])))
+            self._learn(new)
         return self._encode([first])[0] + b"".join(map(known.__getitem__, chunks))
 
+    def _learn(self, chunks: Iterable[str]) -> None:
+        """Remembers the ids of each chunk with a space before it."""
+        known, endings = self._known, self._endings
+        words = {c: c.rstrip(_ENDINGS) for c in chunks}
+        if len(self._mark) == 4:
+            self._learn_words([w for w in set(words.values()).difference(known) if _is_plain(w)])
+        other = [c for c, w in words.items() if c not in known and not (w in known and _is_plain(w))]
+        known.update(zip(other, self._encode([" " + c for c in other])))
+        for chunk, word in words.items():
+            if chunk not in known:
+                ending = chunk[len(word):]
+                if ending not in endings:
+                    endings[ending] = self._encode([ending])[0]
+                known[chunk] = known[word] + endings[ending]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encodes plain words in few calls, a mark after each."""
+        mark = int.from_bytes(self._mark, "little")
+        for at in range(0, len(words), _TOGETHER):
+            part = words[at:at + _TOGETHER]
+            raw = self._encode(["".join(f" {w}{_MARK}" for w in part)])[0]
+            start = 0
+            for word, end in zip(part, (4 * np.flatnonzero(np.frombuffer(raw, "<u4") == mark)).tolist(), strict=True):
+                self._known[word] = raw[start:end]
+                start = end + 4
+
 
 def read_spec(path: str | None, name: str) -> str:
     """The tokenizer file at ``path``, by default ``name`` in the folder that TOKENIZER_DIR names."""

@@ -98,9 +98,10 @@ def _dense(rows: np.ndarray, n_rows: int, byte: np.ndarray, n: np.ndarray) -> np
 
 def _price_strings(strings: DataFrame) -> DataFrame:
     """Adds ``value``, the log10 probability of the last byte, to strings with their counts ``n``."""
-    last = strings.groupBy(F.shiftright("key", 1).bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    last = strings.groupBy(F.shiftright("key", 1).bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
     one = np.zeros((256, 256))  # at most 65,536 pairs reach the driver
-    one[last["pair"] // 256, last["pair"] % 256] = last["n"]
+    pair = last["pair"].to_numpy()
+    one[pair // 256, pair % 256] = last["n"].to_numpy()
     none = one.sum(axis=0)
 
     def price(group: pd.DataFrame) -> pd.DataFrame:
@@ -160,7 +161,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     base = tokens + different + 1
     values = stored(words.withColumn("value", F.log10((F.col("n") + 1) / F.lit(float(base))))
                          .unionByName(_price_strings(counts.filter(~is_word))), "prices")
-    common = _common(values).select("key", "n", "value").toPandas().sort_values("key")
+    common = _common(values).select("key", "n", "value").toArrow().sort_by("key")
     table = spark.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "n", "value")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -138,9 +138,9 @@ def _filter(keys: DataFrame) -> np.ndarray:
     """A bit for each repeated anchor's remainder, combined per 64 bits before it reaches the driver."""
     slot = F.pmod(F.col("key"), F.lit(FILTER_BITS))
     words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
     marked = np.zeros(FILTER_BITS // 64, np.uint64)
-    marked[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    marked[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return marked
 
 

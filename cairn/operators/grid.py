@@ -54,11 +54,11 @@ def merge_runs(cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
 # ------------------------------------------------------------ clearest scenes
 def clearest_scenes(index: DataFrame, bbox: tuple[float, float, float, float],
                     group: Sequence[str], cloud: str, scene: str) -> DataFrame:
-    """Scenes strictly inside the (west, south, east, north) box; the least cloudy per group."""
+    """Scenes that meet the (west, south, east, north) box; the least cloudy per group."""
     w, s, e, n = bbox
-    inside = index.filter((F.col("west") > w) & (F.col("east") < e) & (F.col("south") > s) & (F.col("north") < n))
+    meeting = index.filter((F.col("west") < e) & (F.col("east") > w) & (F.col("south") < n) & (F.col("north") > s))
     others = [c for c in index.columns if c not in group]
-    best = inside.groupBy(*group).agg(F.min_by(F.struct(*others), F.struct(cloud, scene)).alias("_b"))
+    best = meeting.groupBy(*group).agg(F.min_by(F.struct(*others), F.struct(cloud, scene)).alias("_b"))
     return best.select(*group, *[F.col(f"_b.{c}").alias(c) for c in others])
 
 

@@ -150,10 +150,11 @@ def test_latest_per_key_and_clearest_scene(spark):
     df = spark.createDataFrame([("a", 1, 5.0), ("a", 3, 1.0), ("b", 2, 7.0)], "k string, t int, v double")
     assert {r.k: r.v for r in latest_per_key(df, ["k"], [F.col("t")]).collect()} == {"a": 1.0, "b": 7.0}
     scenes = spark.createDataFrame(
-        [(1, 1, 10.0, 0.0, 1.0, 0.0, 1.0), (2, 1, 5.0, 0.0, 1.0, 0.0, 1.0), (3, 1, 1.0, -5.0, 1.0, 0.0, 1.0)],
+        [(1, 1, 10.0, 0.0, 1.0, 0.0, 1.0), (2, 1, 5.0, 0.0, 1.0, 0.0, 1.0), (3, 1, 1.0, -5.0, 1.0, 0.0, 1.0),
+         (4, 1, 0.5, 3.0, 4.0, 0.0, 1.0)],
         "scene_id long, month int, cloud double, west double, east double, south double, north double")
     best = clearest_scenes(scenes, (-1.0, -1.0, 2.0, 2.0), ["month"], "cloud", "scene_id").first()
-    assert best.scene_id == 2
+    assert best.scene_id == 3  # partly inside; the clearer fourth lies outside
 
 
 def test_radar_clutter_flags_drop(spark):
@@ -164,3 +165,15 @@ def test_radar_clutter_flags_drop(spark):
         "sweep int, azimuth double, gate long, reflectivity double, velocity double")
     flagged = radar_clutter(gates).collect()
     assert [(r.sweep, r.azimuth) for r in flagged] == [(0, 10.0)]
+
+
+def test_anomalies_keep_rows_without_vector_or_sequence(spark):
+    from cairn.plans.embeddings import flag_anomalies, mahalanobis
+
+    rows = [(i, "a" if i % 2 else None, [float(i % 3), float(i % 5)]) for i in range(60)]
+    rows += [(60, None, [90.0, -90.0]), (61, "b", None), (62, "a", [])]
+    df = spark.createDataFrame(rows, "id long, label string, v array<double>")
+    got = {r.id: r for r in flag_anomalies(mahalanobis(df, "v"), "label").collect()}
+    assert len(got) == 63 and [i for i, r in got.items() if r.is_anomaly] == [60]
+    assert got[61].distance is None and got[62].distance is None
+    assert got[0].sequence_flagged and not got[1].sequence_flagged and got[61].sequence_flagged is False

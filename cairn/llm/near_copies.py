@@ -52,9 +52,9 @@ def keys_needed(n: int) -> int:
 
 
 def posted(found: np.ndarray, kind: int) -> np.ndarray:
-    """The keys that the sorted set ``found`` posts; sets under five shingles are similar only to equal ones."""
+    """The keys that the sorted set ``found`` posts; sets under four shingles are similar only to equal ones."""
     n = len(found)
-    if n < 5:
+    if n < 4:
         return found[:0]
     if kind == SINGLE:
         return found[:n - -(-4 * n // 5) + _fifth(n)]
@@ -220,7 +220,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
                                                   pa.array(np.concatenate(owners), pa.int64())], ["key", "doc"])
 
-    chosen = rows_once(rows.withColumnRenamed("doc", "_row"), classes.filter("n >= 5").select(F.col("doc").alias("_row")))
+    chosen = rows_once(rows.withColumnRenamed("doc", "_row"), classes.filter("n >= 4").select(F.col("doc").alias("_row")))
     postings = chosen.withColumnRenamed("_row", "doc").mapInArrow(post, "key long, doc long")
     shared = stored(_shared_keys(postings), "shared-keys")
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 4 / 5) / 5))

@@ -29,7 +29,10 @@ def _texts() -> list[str | None]:
             *(f"All rights reserved\n{article(rng, 20)}\n# * $\nAll rights reserved" for _ in range(6)),
             # Made-up credentials.
             'Password = "abcd1234XYZ" and API_KEY:short', "AKIA" + "Q7" * 8 + " " + "0123456789abcdef" * 3,
-            "token=" + "deadbeef" * 5 + " secret: 'a.b-c_d=e/f'"]
+            "token=" + "deadbeef" * 5 + " secret: 'a.b-c_d=e/f'",
+            # Short texts that differ by one word at an end.
+            "red ox ran up the hill at dawn", "red ox ran up the hill at dawn today",
+            "big red ox ran up the hill at dawn"]
 
 
 @pytest.fixture(scope="session")

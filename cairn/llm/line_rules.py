@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import SPACE, documents, free_name, stored, text_or_empty, words
+from cairn.llm.common import SPACE, documents, free_name, salted_left_join, stored, text_or_empty, words
 
-#: A line is boilerplate in more than this many texts of a host, and more than this share of them.
+#: A line is boilerplate in more than this many texts of a host, however many the host has.
 MIN_TEXTS = 20
-MIN_SHARE = 0.05
 #: A document must keep this share of its words.
 MIN_LEFT = 0.3
 MIN_WORDS = 10
@@ -72,20 +71,18 @@ def _lines(docs: DataFrame, text_col: str, host_col: str) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source",
-                   min_texts: int = MIN_TEXTS, min_share: float = MIN_SHARE) -> DataFrame:
-    """Place and length of every line above its host's limit: ``_row`` (number of the row), ``_at``, ``_words``.
+                   min_texts: int = MIN_TEXTS) -> DataFrame:
+    """Place and length of every line in more than ``min_texts`` texts of its host: ``_row`` (number of the row),
+    ``_at``, ``_words``.
 
-    Each host has at most (lines per text / ``min_share``) such lines, whatever its size.
+    The rows of one line are dealt over several tasks, as a line may be in most texts.
     """
-    lines = _lines(docs, text_col, host_col)
-    per_line = lines.groupBy("_host", "_hash").agg(F.count_distinct("_text_hash").alias("_texts"))
-    per_host = (docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("_host"),
-                            F.xxhash64(text_or_empty(text_col)).alias("_text_hash"))
-                    .groupBy("_host").agg(F.count_distinct("_text_hash").alias("_all")))
-    limits = stored(per_host, "hosts")
-    above = (per_line.filter(F.col("_texts") > min_texts).join(limits, "_host")
-                     .filter(F.col("_texts") > min_share * F.col("_all")).select("_host", "_hash"))
-    return lines.join(stored(above, "frequent-lines"), ["_host", "_hash"], "left_semi").select("_row", "_at", "_words")
+    lines = _lines(docs, text_col, host_col).withColumn("_key", F.struct("_host", "_hash"))
+    above = (lines.groupBy("_key").agg(F.count_distinct("_text_hash").alias("_texts"))
+                  .filter(F.col("_texts") > min_texts))
+    found = salted_left_join(lines.select("_key", "_row", "_at", "_words"), stored(above, "frequent-lines"), "_key",
+                             F.col("_row"))
+    return found.filter(F.col("_texts").isNotNull()).select("_row", "_at", "_words")
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",

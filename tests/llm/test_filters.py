@@ -23,14 +23,14 @@ def _statistics(text):
 
 
 def test_text_statistics_and_frequent_lines(docs, rows):
-    got = line_rules.judge(docs, min_texts=1, min_share=0.05).collect()
+    got = line_rules.judge(docs, min_texts=1).collect()
     assert sorted((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got) \
         == sorted((row[0], *_statistics(row[1])) for row in rows)
     for r in got:
         assert r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words)
         assert not (r.kept and r.base_failed)
     assert any(r.removed_lines for r in got)
-    left = line_rules.clean(docs, min_texts=1, min_share=0.05)
+    left = line_rules.clean(docs, min_texts=1)
     assert left.columns == docs.columns
     found = {r.doc_id: r for r in got}
     for r in left.collect():
@@ -39,6 +39,18 @@ def test_text_statistics_and_frequent_lines(docs, rows):
         assert r.text == "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
 
 
+def test_lines_are_frequent_by_number_of_texts_on_any_host(save):
+    def text(i):
+        lines = [f"text {chr(97 + i // 26)}{chr(97 + i % 26)} has a line of its own"]
+        return "\n".join(lines + ["Share this page"] * (i < 21) + ["Print this page"] * (i < 20))
+
+    # The large host has 600 texts, the small one 30.
+    made = [(i, text(i % 1000), "en", host, "r", "t", "k", "n")
+            for host, first, n in (("large", 0, 600), ("small", 1000, 30)) for i in range(first, first + n)]
+    got = {r.doc_id: r.removed_lines for r in line_rules.judge(save(made)).collect()}
+    assert got == {row[0]: [1] if row[0] % 1000 < 21 else [] for row in made}
+
+
 def test_secrets_are_found_once_per_text(docs, rows, spark, scratch):
     ledger = f"{scratch}/ledger-{uuid.uuid4().hex}"
     name = "|".join(["password", "passwd", "secret", "token", "api_?key"])

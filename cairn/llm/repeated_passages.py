@@ -1,10 +1,10 @@
-"""Removal of long passages that occur more than once, by a sparse suffix array.
+"""Removal of long passages that occur more than once, by fingerprints of their strings.
 
 A string of ``LENGTH`` bytes that occurs twice has, at the same place in both
 occurrences, the least fingerprint of all its strings of ``LEAD`` bytes.  So
-only suffixes that start at such anchors, about one in a hundred, are sorted:
-sampled splitters deal them over buckets by their leading bytes, each bucket is
-sorted, and neighbours are compared.  Equal leads never lie in two buckets.
+only such anchors, about one in a hundred places, are looked at first: their
+leading bytes and fingerprints are sorted in range buckets, and neighbours are
+compared.  Equal anchors never lie in two buckets.
 The strings of full length around a repeated anchor are then compared by
 fingerprint to find exactly the bytes that repetitions cover.
 """

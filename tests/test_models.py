@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cairn.plans import embeddings, flights, natality, pricing, quality, stays, taxi
+from cairn.plans import documents, embeddings, flights, natality, pricing, quality, stays, taxi
 
 
 def _by_split(df):
@@ -97,3 +98,16 @@ def test_tuning_and_self_training(spark, small):
     labels = spark.read.parquet(f"{small}/embeddings.parquet").groupBy("label").count()
     majority = labels.agg(F.max("count")).first()[0] / labels.agg(F.sum("count")).first()[0]
     assert chosen[0]["accuracy"] > majority
+
+
+def test_every_word_has_a_vector(spark, tmp_path):
+    texts = ["The cat sat on the mat", "the dog sat on the mat", "Alone", "", None]
+    spark.createDataFrame([(t,) for t in texts], "text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.word: r.vector for r in documents.doc_word_vectors(spark, str(tmp_path)).collect()}
+    assert set(got) == {"the", "cat", "dog", "sat", "on", "mat", "alone"}
+    assert all(len(v) == 10 and any(v) for v in got.values())
+
+    def cosine(a, b):
+        return np.dot(got[a], got[b]) / (np.linalg.norm(got[a]) * np.linalg.norm(got[b]))
+
+    assert cosine("cat", "dog") > cosine("cat", "alone")

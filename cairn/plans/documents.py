@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.text import normalize_text, redact, words
-from cairn.llm.common import stored
 from cairn.operators.window import global_row_number
-from cairn.session import read_table, spread
+from cairn.session import read_table, spread, stored
 from cairn.sources import tables
 
 #: Word pairs to a block of the factorisation, beyond its least number of blocks.

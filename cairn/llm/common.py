@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import checkpoint_root, read_table
+from cairn.session import checkpoint_root, read_table, stored
+
+__all__ = ["SPACE", "checkpointed", "documents", "free_name", "rows_once", "salted_left_join", "share_package",
+           "stored", "text_or_empty", "words"]
 
 #: Words are maximal runs of anything but the six ASCII white-space characters.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -26,18 +28,6 @@ def share_package(spark: SparkSession) -> None:
         paths["PYTHONPATH"] = os.pathsep.join(filter(None, [root, paths.get("PYTHONPATH")]))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` below the shared checkpoint folder and reads it back.
-
-    Cuts the lineage like ``checkpoint()``; besides, the planner then knows the
-    table's true size, so it broadcasts a side only if that is small.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint()

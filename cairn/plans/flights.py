@@ -22,10 +22,9 @@ from cairn.operators import ml
 from cairn.operators.quantile import quantile_boundaries
 from cairn.operators.reshape import to_long_records
 from cairn.operators.window import top_k_per_group
-from cairn.session import output_path, read_table, use_utc
+from cairn.session import output_path, read_table, stored, table_path, use_utc
 from cairn.sources import tables
 from cairn.streaming import runner
-from cairn.streaming.windows import watermarked
 
 DEP_FIELDS = ["crs_dep_time", "dep_time", "wheels_off"]
 ARR_FIELDS = ["wheels_on", "crs_arr_time", "arr_time"]
@@ -202,7 +201,7 @@ def delay_features_frame(corrected: DataFrame, days: DataFrame) -> DataFrame:
                       "is_train_day")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _records(spark, data_dir)
     corrected = correct_times(records, _airports(spark, data_dir))
     return delay_features_frame(corrected, train_days_frame(records))
@@ -211,7 +210,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_delay_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Training rows with the train-day mean departure delay per origin and local hour."""
     out = out or output_path(spark, "flight_features", uuid.uuid4().hex)
-    feats = _features(spark, data_dir)
+    feats = delay_features(spark, data_dir)
     tables.write_files(feats.filter("is_train_day"), f"{out}/train", fmt="csv", header="true")
     tables.write_files(feats.filter(~F.col("is_train_day")), f"{out}/eval", fmt="csv", header="true")
     return feats
@@ -391,7 +390,7 @@ def flight_ontime_classifier(spark: SparkSession, data_dir: str, threshold: floa
                              model_path: str | None = None) -> DataFrame:
     """Logistic on-time model trained on train days, saved, reloaded and evaluated at ``threshold``."""
     model_path = model_path or output_path(spark, "flight_model", uuid.uuid4().hex)
-    feats = _features(spark, data_dir).persist()
+    feats = delay_features(spark, data_dir).persist()
     train = feats.filter("is_train_day")
     model = ml.fit_pipeline(train, _classifier_stages(CLASSIFIER_FEATURES))
     model = ml.save_and_reload(model, model_path)
@@ -406,79 +405,55 @@ def flight_ontime_classifier(spark: SparkSession, data_dir: str, threshold: floa
 
 
 # ------------------------------------------------------- stream scoring
+def departure_means(features: DataFrame) -> DataFrame:
+    """The historical mean departure delay per origin and local hour that the features carry."""
+    return features.groupBy("origin", "local_hour").agg(F.first("avg_dep_delay").alias("avg_dep_delay"))
+
+
+def with_departure_means(events: DataFrame, airports: DataFrame, means: DataFrame) -> DataFrame:
+    """Adds ``avg_dep_delay`` of the event's origin and local departure hour, null where there is none."""
+    zones = F.broadcast(airports.select(F.col("airport").alias("origin"), F.col("tz").alias("_tz")))
+    offset = utc_offset_seconds(F.col("fl_date"), F.col("_tz"))
+    local = F.col("dep_time") + F.make_dt_interval(secs=offset)
+    return (events.join(zones, "origin", "left").withColumn("local_hour", F.hour(local).cast("int"))
+                  .join(means, ["origin", "local_hour"], "left").select(*events.columns, "avg_dep_delay"))
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight events as a stream of the records."""
+    use_utc(spark)
+    records = runner.read_stream(spark, table_path(data_dir, "flight_records"))
+    return expand_events(correct_times(records, _airports(spark, data_dir)))
+
+
 def flight_stream_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                          table: str = "flight_scored_events", trigger: dict | None = None) -> DataFrame:
+                          trigger: dict | None = None) -> DataFrame:
     """Scores the flight event stream in micro-batches and appends the scores to a table.
 
     Cancelled or diverted flights score -1, arrived events their true label,
     other events the on-time probability from the fields known at that stage
     (unknown fields are imputed with training means inside the saved model).
+    A batch that is retried replaces its own scores.
     """
     run_dir = run_dir or output_path(spark, "flight_stream", uuid.uuid4().hex)
-    feats = _features(spark, data_dir)
+    feats = delay_features(spark, data_dir)
     model = ml.save_and_reload(ml.fit_pipeline(feats.filter("is_train_day"),
                                                _classifier_stages(CLASSIFIER_FEATURES)),
                                f"{run_dir}/model")
-    hist = (feats.filter("is_train_day").groupBy("origin", "local_hour")
-                 .agg(F.avg(F.col("dep_delay") + F.col("taxi_out")).alias("avg_dep_delay")))
-    events = expand_events(correct_times(_records(spark, data_dir), _airports(spark, data_dir)))
-    events.write.mode("overwrite").parquet(f"{run_dir}/events")
-    stream = runner.read_stream(spark, f"{run_dir}/events", single_file=False)
-
-    zones = F.broadcast(_airports(spark, data_dir).select(F.col("airport").alias("origin"),
-                                                          F.col("tz").alias("_tz")))
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        offset = utc_offset_seconds(F.col("fl_date"), F.col("_tz"))
-        with_hist = (batch.join(zones, "origin", "left")
-                          .withColumn("local_hour", F.hour(F.col("dep_time") + F.make_dt_interval(
-                              secs=F.coalesce(offset, F.lit(0.0)))).cast("int"))
-                          .join(F.broadcast(hist), ["origin", "local_hour"], "left"))
-        scored = ml.positive_probability(model.transform(with_hist))
+    means, airports = stored(departure_means(feats), "departure-means"), _airports(spark, data_dir)
+
+    def score(batch: DataFrame) -> DataFrame:
+        scored = ml.positive_probability(model.transform(with_departure_means(batch, airports, means)))
         bad = (F.coalesce(F.col("cancelled") == "1.00", F.lit(False))
                | F.coalesce(F.col("diverted") == "1.00", F.lit(False)))
         label = F.when(F.col("arr_delay") < 15, 1.0).otherwise(0.0)
         ontime = (F.when(bad, F.lit(-1.0)).when(F.col("event") == "arrived", label)
                    .otherwise(F.col("p")))
-        out = scored.select("event", "event_time", "fl_date", "carrier", "fl_num", "origin",
-                            ontime.alias("ontime"))
-        # The first batch of a run replaces the table; later batches append to it.  A
-        # restart resumes after the last committed batch, so nothing is replaced twice.
-        out.write.mode("overwrite" if batch_id == 0 else "append").format("parquet").saveAsTable(table)
-
-    q = (stream.writeStream.option("checkpointLocation", f"{run_dir}/_chk")
-               .foreachBatch(score_batch))
-    q = q.trigger(**(trigger or {"availableNow": True})).start()
-    runner.await_all(q)
-    # The batches wrote through their own session; drop any stale file listing of the table.
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
-# ------------------------------------------------------- airport delay stream
-def airport_delay_stream(spark: SparkSession, data_dir: str, size: str = "60 minutes",
-                         slide: str = "10 minutes", run_dir: str | None = None,
-                         trigger: dict | None = None) -> DataFrame:
-    """Departure events enriched with the historical mean delay of their airport and hour, and
-    the recent sliding-window mean departure delay per airport (stream-static join, then a
-    windowed aggregate kept in update mode)."""
-    run_dir = run_dir or output_path(spark, "airport_delays", uuid.uuid4().hex)
-    feats = _features(spark, data_dir)
-    hist = (feats.filter("is_train_day").groupBy("origin")
-                 .agg(F.avg(F.col("dep_delay") + F.col("taxi_out")).alias("hist_dep_delay")))
-    events = expand_events(correct_times(_records(spark, data_dir), _airports(spark, data_dir)))
-    events.filter(F.col("event") == "departed").write.mode("overwrite").parquet(f"{run_dir}/events")
-    stream = runner.read_stream(spark, f"{run_dir}/events", single_file=False)
-    recent = (watermarked(stream, "event_time", "1 day")
-                    .groupBy(F.window("event_time", size, slide).alias("w"), "origin")
-                    .agg(F.avg("dep_delay").alias("recent_dep_delay"),
-                         F.count(F.lit(1)).alias("n_departures"))
-                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            F.col("origin").alias("airport"), "recent_dep_delay", "n_departures"))
-    q = runner.start_update_log(recent, f"{run_dir}/recent", f"{run_dir}/_chk", trigger=trigger)
-    runner.await_all(q)
-    final = runner.latest_from_log(spark, f"{run_dir}/recent", ["window_start", "window_end", "airport"])
-    return final.join(F.broadcast(hist.withColumnRenamed("origin", "airport")), "airport", "left")
+        return scored.select("event", "event_time", "fl_date", "carrier", "fl_num", "origin", ontime.alias("ontime"))
+
+    runner.await_all(runner.start_batch_log(read_events(spark, data_dir), score, f"{run_dir}/scored",
+                                            f"{run_dir}/_chk", trigger))
+    return spark.read.parquet(f"{run_dir}/scored").drop("batch_id")
 
 
 # ----------------------------------------------------------- long records

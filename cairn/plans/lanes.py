@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.session import output_path, read_table, table_path, use_utc
 from cairn.streaming import runner
-from cairn.streaming.windows import sliding_by_key, watermarked
+from cairn.streaming.windows import sliding_by_key
 
 SENSOR = ["latitude", "longitude", "highway", "direction", "lane"]
 LOCATION = ["latitude", "longitude", "highway", "direction"]
@@ -39,26 +39,35 @@ FROM w GROUP BY ALL
 """
 
 
-def average_speeds_frame(readings: DataFrame, interval_minutes: int = 60) -> DataFrame:
+def speed_sums(readings: DataFrame, interval_minutes: int = 60) -> DataFrame:
+    """Sum and number of the speeds of each sensor and sliding window."""
     size, slide = _minutes(interval_minutes)
     return sliding_by_key(readings.filter(F.col("speed").isNotNull()), "timestamp", SENSOR, "speed",
-                          size, slide, agg="avg", name="avg_speed", count_name="num_readings")
+                          size, slide, agg="sum", name="total_speed", count_name="num_readings")
 
 
 def lane_average_speeds(spark: SparkSession, data_dir: str, interval_minutes: int = 60,
                         run_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Mean speed per sensor over windows of ``interval`` sliding by half of it, streamed.
+    """Mean speed per sensor over windows of ``interval`` sliding by half of it, streamed."""
+    use_utc(spark)
+    stream = runner.read_stream(spark, table_path(data_dir, "lane_readings"))
+    run_dir = run_dir or output_path(spark, "lane_speeds", uuid.uuid4().hex)
+    return average_speeds_stream(stream, run_dir, interval_minutes, trigger)
+
 
-    Window rows are appended to a results log as they are emitted; the
-    latest row per window and sensor is the final one.
+def average_speeds_stream(stream: DataFrame, run_dir: str, interval_minutes: int = 60,
+                          trigger: dict | None = None) -> DataFrame:
+    """Each batch appends its sums and counts to the results table, and reading divides their totals.
+
+    No state is kept for the sensors, and late readings always count.
     """
-    run_dir = run_dir or output_path(spark, "lane_speeds", uuid.uuid4().hex)
-    stream = runner.read_stream(spark, table_path(data_dir, "lane_readings"))
-    use_utc(spark)
-    out = average_speeds_frame(watermarked(stream, "timestamp", "1 day"), interval_minutes)
-    q = runner.start_update_log(out, f"{run_dir}/windows", f"{run_dir}/_chk", trigger=trigger)
+    q = runner.start_batch_log(stream, lambda batch: speed_sums(batch, interval_minutes), f"{run_dir}/windows",
+                               f"{run_dir}/_chk", trigger)
     runner.await_all(q)
-    return runner.latest_from_log(spark, f"{run_dir}/windows", ["window_start", "window_end", *SENSOR])
+    window = ["window_start", "window_end", *SENSOR]
+    totals = runner.final_from_log(stream.sparkSession, f"{run_dir}/windows", window,
+                                   ["total_speed", "num_readings"], how="sum")
+    return totals.select(*window, (F.col("total_speed") / F.col("num_readings")).alias("avg_speed"), "num_readings")
 
 
 # ------------------------------------------------------- current conditions

@@ -151,16 +151,25 @@ SELECT CAST(ws AS TIMESTAMP) AS window_start, CAST(ws + INTERVAL 300 SECOND AS T
 
 def taxi_trips_last_5min(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                          trigger: dict | None = None) -> DataFrame:
-    """Messages per 5-minute window sliding every 15 s, streamed and appended to a results log."""
+    """Messages per 5-minute window sliding every 15 s, streamed.
+
+    Each batch appends its own counts to the results table; a window's count is
+    their sum, so late messages are never lost.
+    """
     use_utc(spark)
-    run_dir = run_dir or output_path(spark, "taxi_last_5min", uuid.uuid4().hex)
     stream = runner.read_stream(spark, table_path(data_dir, "taxi_points"))
-    counts = sliding_total(watermarked(stream, "event_ts", "1 day"), "event_ts", "300 seconds",
-                           "15 seconds", name="trips_last_5min")
-    q = runner.start_update_log(counts, f"{run_dir}/windows", f"{run_dir}/_chk", trigger=trigger)
+    return last_5min_stream(stream, run_dir or output_path(spark, "taxi_last_5min", uuid.uuid4().hex), trigger)
+
+
+def last_5min_stream(stream: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
+    q = runner.start_batch_log(stream, _last_5min, f"{run_dir}/windows", f"{run_dir}/_chk", trigger)
     runner.await_all(q)
-    return runner.final_from_log(spark, f"{run_dir}/windows", ["window_start", "window_end"],
-                                 ["trips_last_5min"])
+    return runner.final_from_log(stream.sparkSession, f"{run_dir}/windows", ["window_start", "window_end"],
+                                 ["trips_last_5min"], how="sum")
+
+
+def _last_5min(points: DataFrame) -> DataFrame:
+    return sliding_total(points, "event_ts", "300 seconds", "15 seconds", name="trips_last_5min")
 
 
 # ------------------------------------------------------- pickups, lateness
@@ -208,29 +217,29 @@ FROM taxi_points GROUP BY 1
 
 
 def taxi_trigger_panes(spark: SparkSession, data_dir: str, every: str = "10 seconds",
-                       run_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Early per-minute counts on a processing-time timer, accumulating and discarding.
-
-    The accumulating query runs in update mode and emits running totals at
-    every firing; the discarding one counts each micro-batch on its own in
-    ``foreachBatch`` and emits per-firing deltas.  A live run passes
-    ``trigger={'processingTime': every}``; a replay uses ``availableNow``.
-    """
+                       run_dir: str | None = None) -> DataFrame:
+    """Early per-minute counts on a processing-time timer, accumulating and discarding."""
     use_utc(spark)
-    run_dir = run_dir or output_path(spark, "taxi_panes", uuid.uuid4().hex)
-    trig = trigger or {"availableNow": True}
     stream = runner.read_stream(spark, table_path(data_dir, "taxi_points"))
-    acc = tumbling_count(watermarked(stream, "event_ts", "1 day"), "event_ts", "60 seconds", name="n")
-    q_acc = runner.start_update_log(acc.select("window_start", "n"), f"{run_dir}/acc",
-                                    f"{run_dir}/_chk/acc", trigger=trig)
+    return trigger_panes_stream(stream, run_dir or output_path(spark, "taxi_panes", uuid.uuid4().hex), every)
+
+
+def trigger_panes_stream(stream: DataFrame, run_dir: str, every: str = "10 seconds") -> DataFrame:
+    """Fires results each ``every`` of processing time until all that has arrived is counted.
+
+    The accumulating branch emits running totals of the windows that changed
+    since the last firing; its state is one row per minute of event time and
+    needs no watermark.  The discarding branch emits only what is new.
+    """
+    spark = stream.sparkSession
+    firing = {"processingTime": every}
 
-    def deltas(batch: DataFrame, batch_id: int) -> None:
-        counted = tumbling_count(batch, "event_ts", "60 seconds", name="n").select("window_start", "n")
-        counted.write.mode("overwrite").parquet(f"{run_dir}/disc/batch_id={batch_id}")
+    def counts(points: DataFrame) -> DataFrame:
+        return tumbling_count(points, "event_ts", "60 seconds").select("window_start", "n")
 
-    q_disc = (stream.writeStream.option("checkpointLocation", f"{run_dir}/_chk/disc")
-                    .foreachBatch(deltas).trigger(**trig).start())
-    runner.await_all(q_acc, q_disc)
+    runner.drain(
+        runner.start_update_log(counts(stream), f"{run_dir}/acc", f"{run_dir}/_chk/acc", trigger=firing),
+        runner.start_batch_log(stream, counts, f"{run_dir}/disc", f"{run_dir}/_chk/disc", firing))
     final_acc = runner.final_from_log(spark, f"{run_dir}/acc", ["window_start"], ["n"], how="max")
     disc = runner.final_from_log(spark, f"{run_dir}/disc", ["window_start"], ["n"], how="sum")
     return (final_acc.withColumnRenamed("n", "final_accumulating")
@@ -249,5 +258,4 @@ def taxi_latest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip request with the newest 5-minute traffic count known at its pickup time."""
     points = _points(spark, data_dir)
     trips = trips_frame(points).select("ride_id", "pickup_datetime")
-    windows = sliding_total(points, "event_ts", "300 seconds", "15 seconds", name="trips_last_5min")
-    return asof_join(trips, windows, "pickup_datetime", "window_end", "trips_last_5min")
+    return asof_join(trips, _last_5min(points), "pickup_datetime", "window_end", "trips_last_5min")

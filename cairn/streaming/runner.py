@@ -8,7 +8,7 @@ resume without losing or repeating rows.  A live deployment passes a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,25 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
     return _trigger(writer, trigger).start()
 
 
+def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Hands every batch and its id to ``handle``, which must give the same result when a batch is retried."""
+    return _trigger(df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), trigger).start()
+
+
+def start_batch_log(df: DataFrame, change: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Appends ``change(batch)`` of every batch to a Parquet table, one folder per batch id.
+
+    With sums and counts as results, no state is kept between batches and no
+    row is too late: ``final_from_log(..., how="sum")`` adds them up.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        change(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return start_batches(df, write_batch, checkpoint, trigger)
+
+
 def start_update_log(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
                      trigger: dict | None = None) -> StreamingQuery:
     """Writes every emitted aggregate row to a Parquet log, one folder per batch id.
@@ -83,6 +102,16 @@ def latest_from_log(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def drain(*queries: StreamingQuery) -> None:
+    """Lets live queries work off everything that has arrived, then stops them."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()

@@ -8,11 +8,13 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from cairn.plans import taxi, weblog
-from cairn.sources.messages import valid_weblog
+from cairn.plans import flights, lanes, live_delays, taxi, weblog
+from cairn.sources.messages import parse_weblog, valid_weblog
 from cairn.streaming import runner
+from tests.support import assert_same_rows
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, 0)
 
@@ -60,14 +62,72 @@ def test_pickups_late_data(spark):
     assert sorted(r["pickups"] for r in log.collect()) == [2, 3]
 
 
-def test_trigger_panes_modes_agree(spark, small):
-    out = taxi.taxi_trigger_panes(spark, small)
-    points = spark.read.parquet(os.path.join(small, "taxi_points.parquet"))
-    truth = {r[0]: r[1] for r in points.groupBy(F.window("event_ts", "60 seconds").start).count().collect()}
-    rows = out.collect()
-    assert len(rows) == len(truth)
-    for r in rows:
-        assert r["final_accumulating"] == r["discarding_sum"] == truth[r["window_start"]]
+@pytest.fixture(scope="module")
+def replay(spark, tiny, tmp_path_factory):
+    """A table as a stream of three files, newest rows first, so that later batches are days late."""
+    def start(table, time):
+        rows = spark.read.parquet(os.path.join(tiny, f"{table}.parquet")).toPandas().sort_values(time, ascending=False)
+        folder = str(tmp_path_factory.mktemp(table))
+        size = len(rows) // 3 + 1
+        for i in range(3):
+            path = f"{folder}/part-{i}.parquet"
+            _to_parquet(rows.iloc[i * size:(i + 1) * size], path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        return runner.read_stream(spark, folder, max_files_per_trigger=1), str(tmp_path_factory.mktemp("run"))
+    return start
+
+
+def test_late_rows_always_count(replay, tiny):
+    stream, run = replay("taxi_points", "event_ts")
+    assert_same_rows(taxi.last_5min_stream(stream, run), taxi.LAST_5MIN_SQL, tiny)
+    stream, run = replay("lane_readings", "timestamp")
+    assert_same_rows(lanes.average_speeds_stream(stream, run), lanes.AVERAGE_SPEEDS_SQL, tiny)
+    stream, run = replay("weblog_lines", "publish_ts")
+    assert_same_rows(weblog.minute_counts_stream(stream, run), weblog.MINUTE_TRAFFIC_SQL, tiny)
+
+
+def test_early_results_fire_on_the_timer(spark, replay, tiny):
+    stream, run = replay("taxi_points", "event_ts")
+    assert_same_rows(taxi.trigger_panes_stream(stream, run, "3 seconds"), taxi.TRIGGER_PANES_SQL, tiny)
+    written = sorted(os.stat(f"{run}/disc/batch_id={i}").st_mtime for i in range(3))
+    assert all(b - a > 1.5 for a, b in zip(written, written[1:]))
+
+
+def test_live_delays_do_not_depend_on_arrival_order(spark, replay, tiny):
+    records, run = replay("flight_records", "fl_date")
+    airports = spark.read.parquet(f"{tiny}/airports.parquet")
+    means = flights.departure_means(flights.delay_features(spark, tiny))
+    events = flights.expand_events(flights.correct_times(records, airports))
+    out = live_delays.live_delays_stream(events, airports, means, run)
+    assert_same_rows(out, live_delays.LIVE_DELAYS_SQL, tiny)
+    assert spark.read.parquet(f"{run}/live").count() == out.count()
+    hubs = spark.read.parquet(f"{run}/airports")
+    assert hubs.agg(F.max("num_flights")).first()[0] > 1 and hubs.filter("mean_dep_delay IS NOT NULL").count()
+
+
+def test_windows_that_are_no_multiple_of_their_step(spark):
+    at = [0, 250, 299, 300, 610]
+    events = spark.createDataFrame([("arrived", T0 + dt.timedelta(seconds=s), "A", "B", None, float(s)) for s in at],
+                                   "event string, event_time timestamp, origin string, dest string, dep_delay double, arr_delay double")
+    sums = live_delays.slot_sums(events, 50)
+    got = {(r.upto - int(T0.replace(tzinfo=dt.timezone.utc).timestamp())): r.mean_arr_delay
+           for r in live_delays.airport_windows(sums, 350, 100).collect()}
+    want = {m: [s for s in at if m - 350 <= s < m] for m in range(0, 1100, 100)}
+    assert got == {m: sum(v) / len(v) for m, v in want.items() if v}
+
+
+def test_scores_and_dead_letters(spark, tiny):
+    scored = flights.flight_stream_scoring(spark, tiny)
+    truth = flights.flight_events(spark, tiny)
+    assert scored.count() == truth.count()
+    late = truth.filter("event = 'arrived' AND arr_delay >= 15 AND cancelled = '0.00' AND diverted = '0.00'").count()
+    assert scored.filter("event = 'arrived' AND ontime = 0").count() == late
+    assert scored.filter("ontime IS NULL OR ontime > 1 OR ontime < -1").count() == 0
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    weblog.stream_dead_letter(spark, tiny, run_dir=run)
+    lines = parse_weblog(spark.read.parquet(f"{tiny}/weblog_lines.parquet")).filter("NOT is_valid")
+    dead = spark.read.text(f"{run}/dead_letter")
+    assert sorted(r[0] for r in dead.collect()) == sorted(r[0] for r in lines.select("payload").collect())
 
 
 def test_minute_stream_restart_neither_loses_nor_repeats(spark, small):
@@ -81,25 +141,13 @@ def test_minute_stream_restart_neither_loses_nor_repeats(spark, small):
         path = f"{src}/part-{i}.parquet"
         _to_parquet(part, path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-        counts = weblog_stream(spark, src, run_dir)
+        counts = weblog.minute_counts_stream(runner.read_stream(spark, src), run_dir)
     batch = weblog.minute_counts(valid_weblog(spark.createDataFrame(lines)))
     assert {(r[0], r[1]) for r in counts.collect()} == {(r[0], r[1]) for r in batch.collect()}
     raw = spark.read.parquet(f"{run_dir}/raw")
     assert raw.count() == valid_weblog(spark.createDataFrame(lines)).count()
 
 
-def weblog_stream(spark, folder, run_dir):
-    """The minute stream job pointed at a folder of message files."""
-    source = runner.read_stream(spark, folder, single_file=False)
-    valid = valid_weblog(source)
-    raw = valid.select("user_id", "event_ts")
-    q1 = runner.start_file_sink(raw, f"{run_dir}/raw", f"{run_dir}/_chk/raw")
-    counts = weblog.minute_counts(valid.withWatermark("event_ts", "1 day"))
-    q2 = runner.start_update_log(counts, f"{run_dir}/counts", f"{run_dir}/_chk/counts")
-    runner.await_all(q1, q2)
-    return runner.latest_from_log(spark, f"{run_dir}/counts", ["minute_start"])
-
-
 def test_dedupe_stream_equals_batch(spark, small):
     lines = spark.read.parquet(os.path.join(small, "weblog_lines.parquet"))
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +89,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Lets Python workers import this package from where the driver has it, if it isn't installed for them."""
+    root, paths = str(Path(__file__).parents[1]), spark.sparkContext.environment
+    if root not in paths.get("PYTHONPATH", "").split(os.pathsep):
+        paths["PYTHONPATH"] = os.pathsep.join(filter(None, [root, paths.get("PYTHONPATH")]))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ def _by_split(df):
 
 def test_flight_classifier_floor(spark, small):
     out = _by_split(flights.flight_ontime_classifier(spark, small))
-    feats = flights._features(spark, small)
+    feats = flights.delay_features(spark, small)
     rate = feats.filter("is_train_day").agg(F.avg("ontime")).first()[0]
     base = feats.filter(~F.col("is_train_day")).agg(F.sqrt(F.avg((F.col("ontime") - rate) ** 2))).first()[0]
     assert out["eval"]["auc"] >= 0.8
@@ -111,3 +112,37 @@ def test_every_word_has_a_vector(spark, tmp_path):
         return np.dot(got[a], got[b]) / (np.linalg.norm(got[a]) * np.linalg.norm(got[b]))
 
     assert cosine("cat", "dog") > cosine("cat", "alone")
+
+
+def test_top_unseen_equals_all_scores(spark, small):
+    table = stays.acco_top_unseen(spark, small)
+    assert table.columns == ["userId", "rank", "accoId", "title", "prediction"]
+    report = spark.table("acco_model_report").first()
+    assert report.n > 100 and report.rmse < report.mean_rmse
+    ratings = spark.read.parquet(os.path.join(small, "ratings.parquet")).select("userId", "accoId").collect()
+    rated, items = {}, {r.accoId for r in ratings}
+    for r in ratings:
+        rated.setdefault(r.userId, set()).add(r.accoId)
+    found = {}
+    for r in table.collect():
+        assert r.accoId not in rated[r.userId] and r.title
+        found.setdefault(r.userId, []).append(r["rank"])
+    assert {u: sorted(v) for u, v in found.items()} == {
+        u: list(range(1, min(5, len(items - seen)) + 1)) for u, seen in rated.items() if items - seen}
+    likely = spark.table("acco_likely_users")
+    assert likely.groupBy("accoId").count().filter("count = 5").count() == len(items)
+
+
+def test_top_scores_in_small_blocks(spark):
+    rng = np.random.default_rng(6)
+    left = {f"u{i}": rng.integers(-2, 3, 3).astype(float).tolist() for i in range(40)}
+    right = {f"i{i}": rng.integers(-2, 3, 3).astype(float).tolist() for i in range(30)}
+    seen = {(u, i) for u in left for i in right if u == "u7" or rng.random() < 0.3}
+    tables = [spark.createDataFrame(list(t.items()), "key string, features array<float>") for t in (left, right)]
+    got = stays.top_scores(*tables, 4, spark.createDataFrame(list(seen), "left string, right string"), block=7)
+    want = []
+    for u, x in left.items():
+        scores = sorted((-float(np.dot(x, y)), i) for i, y in right.items() if (u, i) not in seen)
+        want += [(u, i, -s, rank) for rank, (s, i) in enumerate(scores[:4], 1)]
+    assert sorted(map(tuple, got.select("left", "right", "score", "rank").collect())) == sorted(want)
+    assert stays.top_scores(tables[0], tables[1].limit(0), 4).count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -87,13 +89,30 @@ def test_gaps_across_buckets_match_sorted_differences(spark):
     assert z.n_gaps == 6
 
 
-def test_combine_matches_builtin_mean(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("a", None)], "k string, v double").repartition(3)
-    out = udf.combine(df, ["k"], "v", create=lambda: (0.0, 0),
-                      add=lambda acc, x: acc if x is None or x != x else (acc[0] + x, acc[1] + 1),
-                      merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
-                      extract=lambda acc: acc[0] / acc[1] if acc[1] else None)
-    assert {r.k: r.value for r in out.collect()} == {"a": 2.0, "b": 5.0}
+def test_combine_gives_the_mean_for_any_split(spark):
+    from cairn.plans.events import MEAN
+
+    rng = random.Random(1)
+    rows = [(rng.choice(["a", "a", "a", "b", None]), rng.uniform(-5, 5)) for _ in range(500)]
+    rows += [("c", None), ("d", math.inf), ("d", 1.0), ("e", math.nan), ("A", 2.0), ("b", None)]
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).extend([] if v is None else [v])
+    one_by_one = udf.Aggregate(MEAN.create, MEAN.add, MEAN.merge, MEAN.extract)
+    for parts, aggregate in ((1, MEAN), (7, MEAN), (150, one_by_one)):
+        df = spark.createDataFrame(rows, "k string, v double").repartition(parts)
+        got = {r.k: r.value for r in udf.combine(df, ["k"], "v", aggregate).collect()}
+        assert got.keys() == groups.keys() and got.pop("c") is None and math.isnan(got.pop("e"))
+        assert all(v == math.fsum(groups[k]) / len(groups[k]) or math.isclose(v, math.fsum(groups[k]) / len(groups[k]))
+                   for k, v in got.items())
+
+
+def test_combine_takes_states_and_results_of_any_kind(spark):
+    longest = udf.Aggregate(create=set, add=lambda s, x: s | {x}, merge=lambda a, b: a | b,
+                            extract=lambda s: sorted(s, key=lambda x: (-len(x), x))[:2])
+    df = spark.createDataFrame([(1, "aa", 0), (1, "b", 0), (1, "cc", 0), (2, None, 0)], "k long, v string, n int").repartition(3)
+    got = udf.combine(df, ["k", "n"], "v", longest, "array<string>")
+    assert sorted(map(tuple, got.collect())) == [(1, 0, ["aa", "cc"]), (2, 0, [])]
 
 
 def test_sql_function(spark):

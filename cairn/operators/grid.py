@@ -65,7 +65,7 @@ def clearest_scenes(index: DataFrame, bbox: tuple[float, float, float, float],
 # ------------------------------------------------------------ overlap density
 def overlap_density(cells: DataFrame, regions: DataFrame, cell_deg: float, density: str,
                     region: str) -> DataFrame:
-    """Per region: Σ overlap area × cell density over the grid cells it overlaps."""
+    """Per region: Σ overlap area × cell density over the cells it overlaps."""
     box = {"west": "west", "east": "east", "south": "south", "north": "north"}
     c = cells.select(*[F.col(v).alias(f"c_{k}") for k, v in box.items()], F.col(density).alias("_dens"))
     r = regions.select(region, *[F.col(v).alias(f"r_{k}") for k, v in box.items()])
@@ -106,11 +106,10 @@ def grid_patches(cells: DataFrame, time: str, x: str, y: str, value: str, radius
 # -------------------------------------------------------------- radar clutter
 def nearest_next_sweep(gates: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Each ray (sweep, azimuth) matched to the nearest azimuth of the next sweep, on the circle."""
-    rays = gates.select("sweep", "azimuth").distinct().withColumn("ray_id", F.concat_ws("|", "sweep", "azimuth"))
+    rays = gates.select("sweep", "azimuth").distinct()
     nxt = rays.select((F.col("sweep") - 1).alias("sweep"), F.col("azimuth").alias("next_azimuth"),
                       F.col("sweep").alias("next_sweep"))
-    matched = nearest_on_circle(rays, nxt, ["sweep"], "azimuth", "next_azimuth", tolerance, "next_azimuth",
-                                left_id="ray_id")
+    matched = nearest_on_circle(rays, nxt, ["sweep"], "azimuth", "next_azimuth", tolerance, "next_azimuth")
     return matched.select("sweep", "azimuth", F.col("match_next_sweep").alias("next_sweep"),
                           F.col("match_next_azimuth").alias("next_azimuth"), "angle_diff")
 

@@ -1,8 +1,6 @@
 """Joins Spark has no single operator for: as-of, nearest-on-a-circle and box overlap.
 
-Each is rewritten into equi-joins on a bucket key plus ordinary aggregates
-or windows, so the planner sees hash-partitionable work instead of a
-nested-loop theta join.
+None compares all pairs: rows are walked in order, or meet in equi-joins on grid tiles.
 """
 
 from __future__ import annotations
@@ -11,33 +9,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-
-def _bucket(ts: str, seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(seconds * 1_000_000))
+from cairn.operators.ordered import last_before
+from cairn.session import stored
 
 
 def asof_join(requests: DataFrame, features: DataFrame, req_ts: str, feat_ts: str,
-              value: str, bucket_seconds: int = 3600) -> DataFrame:
+              value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each request with ``value`` of the latest feature row whose time is at or before its own.
 
-    Requests and feature rows are unioned and ordered inside time buckets, so a
-    request sees the last feature value of its bucket so far without pairing
-    rows.  The value carried in from earlier buckets comes from a table with
-    one row per bucket (bounded by the time span, not the data).
+    Features without a value are passed over.  With ``by``, only features equal
+    in these columns count.  Both sides are walked together in time order, so
+    no rows are paired and a busy hour or key is spread over many tasks.
     """
-    feats = features.select(F.col(feat_ts).alias("_t"), F.col(value).alias("_v"), F.lit(0).alias("_kind"))
-    reqs = requests.withColumn("_t", F.col(req_ts)).withColumn("_kind", F.lit(1))
-    both = reqs.unionByName(feats, allowMissingColumns=True).withColumn("_b", _bucket("_t", bucket_seconds))
-    inside = (Window.partitionBy("_b").orderBy("_t", "_kind")
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = both.withColumn("_last", F.last("_v", ignorenulls=True).over(inside))
-    per_bucket = both.groupBy("_b").agg(F.max_by("_v", F.when(F.col("_kind") == 0, F.col("_t"))).alias("_bv"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_b", F.last("_bv", ignorenulls=True).over(earlier).alias("_into"))
-    out = rows.filter(F.col("_kind") == 1).join(carried, "_b", "left")
-    return out.select(*requests.columns, F.coalesce("_last", "_into").alias(value))
+    feats = features.select(*by, F.col(feat_ts).alias("_t"), F.col(value).alias("_v"), F.lit(0).alias("_kind"))
+    reqs = requests.withColumns({"_t": F.col(req_ts), "_kind": F.lit(1)})
+    both = stored(reqs.unionByName(feats, allowMissingColumns=True), "requests-and-features")
+    out = last_before(both, by, [F.col("_t"), F.col("_kind")], "_v", "_latest")
+    return out.filter("_kind = 1").select(*requests.columns, F.col("_latest").alias(value))
 
 
 def circular_distance(a: Column, b: Column, period: float = 360.0) -> Column:
@@ -46,62 +35,75 @@ def circular_distance(a: Column, b: Column, period: float = 360.0) -> Column:
 
 
 def nearest_on_circle(left: DataFrame, right: DataFrame, keys: Sequence[str], l_angle: str,
-                      r_angle: str, tolerance: float, r_index: str, left_id: str,
-                      period: float = 360.0, bucket: float | None = None) -> DataFrame:
-    """Each left row matched to the right row with the closest angle within ``tolerance``.
-
-    ``left_id`` must identify left rows.  Angles are bucketed by ``bucket`` degrees (default: the tolerance); a left
-    row probes its own bucket and both neighbours (wrapping around the
-    circle), an equi-join on (keys, bucket).  Ties take the larger right index;
-    no match within the tolerance gives nulls.
+                      r_angle: str, tolerance: float, r_index: str, period: float = 360.0) -> DataFrame:
+    """Each left row matched to the right row of its keys with the closest angle within ``tolerance``.
+
+    The closest one is a neighbour in the order of the angles, below or above,
+    or the last or first one when the nearest way leads over the zero angle.
+    Ties take the larger right index; no match within the tolerance gives nulls.
     """
-    width = bucket or max(tolerance, 1e-9)
-    n_buckets = int(-(-period // width))
-    lb = F.floor(F.col(l_angle) / width).cast("int")
-    probes = left.withColumn("_lid", F.col(left_id)).withColumn(
-        "_pb", F.explode(F.array(*[((lb + k) % n_buckets + n_buckets) % n_buckets for k in (-1, 0, 1)])))
-    probes = probes.dropDuplicates(["_lid", "_pb"])
-    rb = right.withColumn("_pb", (F.floor(F.col(r_angle) / width).cast("int") % n_buckets))
     rcols = [c for c in right.columns if c not in keys]
-    rb = rb.select(*keys, "_pb", *[F.col(c).alias(f"_r_{c}") for c in rcols])
-    cand = probes.join(rb, [*keys, "_pb"], "left")
-    dist = circular_distance(F.col(l_angle), F.col(f"_r_{r_angle}"), period)
-    cand = cand.withColumn("_d", F.when(dist <= tolerance, dist))
-    best = cand.groupBy("_lid").agg(
-        F.min_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in rcols]),
-                 F.struct(F.col("_d").isNull(), F.col("_d"), -F.col(f"_r_{r_index}"))).alias("_m"),
-        F.min("_d").alias("_dmin"))
-    lrows = left.withColumn("_lid", F.col(left_id))
-    out = lrows.join(best, "_lid", "left")
-    matched = F.col("_dmin").isNotNull()
-    return out.select(*left.columns,
-                      *[F.when(matched, F.col(f"_m.{c}")).alias(f"match_{c}") for c in rcols],
-                      F.col("_dmin").alias("angle_diff"))
+    ray = F.struct(*rcols)
+    ends = right.groupBy(*keys).agg(
+        F.min_by(ray, F.struct(F.pmod(r_angle, F.lit(period)), -F.col(r_index))).alias("_first"),
+        F.max_by(ray, F.struct(F.pmod(r_angle, F.lit(period)), F.col(r_index))).alias("_end"))
+    rays = right.select(*keys, F.pmod(r_angle, F.lit(period)).alias("_angle"), ray.alias("_ray"),
+                        F.col(r_index).alias("_index"), F.lit(0).alias("_kind"))
+    asks = left.withColumns({"_angle": F.pmod(l_angle, F.lit(period)), "_kind": F.lit(1)})
+    both = stored(asks.unionByName(rays, allowMissingColumns=True), "rays")
+    both = last_before(both, keys, [F.asc("_angle"), F.asc("_kind"), F.asc("_index")], "_ray", "_below")
+    both = last_before(both, keys, [F.desc("_angle"), F.asc("_kind"), F.asc("_index")], "_ray", "_above")
+    found = both.filter("_kind = 1").join(ends, list(keys), "left")
+
+    def near(name: str) -> Column:
+        apart = circular_distance(F.col(l_angle), F.col(f"{name}.{r_angle}"), period)
+        return F.when(apart <= tolerance, F.struct(apart.alias("d"), (-F.col(f"{name}.{r_index}")).alias("i"),
+                                                   F.col(name).alias("ray")))
+
+    best = F.array_min(F.array(*map(near, ("_below", "_above", "_first", "_end"))))
+    return found.withColumn("_best", best).select(
+        *left.columns, *[F.col(f"_best.ray.{c}").alias(f"match_{c}") for c in rcols],
+        F.col("_best.d").alias("angle_diff"))
 
 
 def box_overlap(cells: DataFrame, regions: DataFrame, cell_deg: float, cell_cols: dict[str, str],
                 region_cols: dict[str, str]) -> DataFrame:
-    """Pairs of (cell, region) boxes that overlap, with the overlap area in square degrees.
+    """Pairs of (cell, region) boxes that overlap, each once, with the overlap area in square degrees.
 
-    Regions are exploded to the grid cells they cover (``cell_deg`` wide), so
-    the join is an equi-join on the grid cell; ``*_cols`` name the
-    west/east/south/north columns of each side.
+    Boxes are put on grids of tiles ``cell_deg`` wide, twice that, and so on,
+    each on the first grid whose tiles are as large as the box, so that it
+    touches four tiles at most.  A pair meets on the coarser of its two grids,
+    in the tile that holds the lower left corner of the overlap.  Boxes without
+    an area overlap nothing; ``*_cols`` name the west/east/south/north columns.
     """
-    cw, ce, cs, cn = (cell_cols[k] for k in ("west", "east", "south", "north"))
-    rw, re_, rs, rn = (region_cols[k] for k in ("west", "east", "south", "north"))
-    def gx(c: str) -> Column:
-        return F.floor(F.col(c) / cell_deg).cast("long")
-
-    cells_g = cells.withColumn("_gx", gx(cw)).withColumn("_gy", gx(cs))
-    reg = regions.withColumn("_gx", F.explode(F.sequence(gx(rw), F.floor((F.col(re_) - 1e-12) / cell_deg).cast("long"))))
-    reg = reg.withColumn("_gy", F.explode(F.sequence(gx(rs), F.floor((F.col(rn) - 1e-12) / cell_deg).cast("long"))))
-    pairs = cells_g.join(reg, ["_gx", "_gy"])
-    ow = F.greatest(F.col(cw), F.col(rw))
-    oe = F.least(F.col(ce), F.col(re_))
-    os_ = F.greatest(F.col(cs), F.col(rs))
-    on = F.least(F.col(cn), F.col(rn))
-    area = F.greatest(oe - ow, F.lit(0.0)) * F.greatest(on - os_, F.lit(0.0))
-    return pairs.withColumn("overlap_area", area).filter(F.col("overlap_area") > 0).drop("_gx", "_gy")
+    def sized(boxes: DataFrame, cols: dict[str, str], level: str) -> DataFrame:
+        side = F.greatest(F.col(cols["east"]) - F.col(cols["west"]), F.col(cols["north"]) - F.col(cols["south"]))
+        real = boxes.filter((F.col(cols["east"]) > F.col(cols["west"])) & (F.col(cols["north"]) > F.col(cols["south"])))
+        return real.withColumn(level, F.greatest(F.ceil(F.log2(side / cell_deg)), F.lit(0)).cast("int"))
+
+    def tile(at: Column, level: Column) -> Column:
+        return F.floor(at / (cell_deg * F.pow(F.lit(2.0), level))).cast("long")
+
+    def tiled(boxes: DataFrame, cols: dict[str, str], level: str, others: list[int]) -> DataFrame:
+        coarser = F.filter(F.array(*map(F.lit, others)).cast("array<int>"), lambda x: x > F.col(level))
+        on = boxes.withColumn("_grid", F.explode(F.concat(F.array(level), coarser)))
+        for axis, low, high in (("_x", "west", "east"), ("_y", "south", "north")):
+            on = on.withColumn(axis, F.explode(F.sequence(tile(F.col(cols[low]), F.col("_grid")),
+                                                          tile(F.col(cols[high]), F.col("_grid")))))
+        return on
+
+    left, right = sized(cells, cell_cols, "_cell_grid"), sized(regions, region_cols, "_region_grid")
+    # One row per grid in use.
+    grids = [[r[0] for r in side.select(level).distinct().collect()]
+             for side, level in ((left, "_cell_grid"), (right, "_region_grid"))]
+    pairs = tiled(left, cell_cols, "_cell_grid", grids[1]).join(
+        tiled(right, region_cols, "_region_grid", grids[0]), ["_grid", "_x", "_y"])
+    west, south = (F.greatest(cell_cols[c], region_cols[c]) for c in ("west", "south"))
+    east, north = (F.least(cell_cols[c], region_cols[c]) for c in ("east", "north"))
+    met = ((F.col("_grid") == F.greatest("_cell_grid", "_region_grid")) & (east > west) & (north > south)
+           & (F.col("_x") == tile(west, F.col("_grid"))) & (F.col("_y") == tile(south, F.col("_grid"))))
+    return (pairs.filter(met).withColumn("overlap_area", (east - west) * (north - south))
+                 .drop("_grid", "_x", "_y", "_cell_grid", "_region_grid"))
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cairn.operators import join, reshape, udf
+from cairn.operators import join, ordered, reshape, udf
 from cairn.operators.aggregate import best_per_key, exponentiality_test
 from cairn.operators.window import consecutive_gaps, global_row_number, prefix_sum
 
@@ -62,10 +62,74 @@ def test_asof_and_circle_joins(spark):
     assert got == {"r1": 2, "r2": None}
     left = spark.createDataFrame([(1, 0, 359.6), (2, 0, 90.0)], "id long, s long, a double")
     right = spark.createDataFrame([(0, 0.2, 7), (0, 359.9, 8), (0, 200.0, 9)], "s long, b double, idx long")
-    m = {r.id: r.match_idx for r in join.nearest_on_circle(left, right, ["s"], "a", "b", 1.0, "idx", "id").collect()}
+    m = {r.id: r.match_idx for r in join.nearest_on_circle(left, right, ["s"], "a", "b", 1.0, "idx").collect()}
     assert m == {1: 8, 2: None}
 
 
+def test_values_carried_over_task_ranges(spark):
+    """One key holds half of all rows; long stretches have no value at all."""
+    rng = random.Random(8)
+    rows = [(rng.choice(["hot", "hot", "hot", "a", "b", None]), i, i if rng.random() < 0.004 else None)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long, v long").repartition(5)
+    last, want = {}, {}
+    for k, t, v in rows:
+        want[t] = last.get(k)
+        last[k] = v if v is not None else last.get(k)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # else so few rows make one task
+    try:
+        got = ordered.last_before(df, ["k"], [F.col("t")], "v", "p").collect()
+        tasks = ordered.walked(df, ["k"], [F.col("t")], "v").filter("k = 'hot'").select("_task").distinct().count()
+    finally:
+        spark.conf.set(merge, "true")
+    assert {r.t: r.p for r in got} == want and tasks > 3
+
+
+def test_nearest_angle_equals_all_pairs(spark):
+    rng = random.Random(2)
+    left = [(i, rng.randrange(3), round(rng.uniform(-20, 380), 1)) for i in range(120)] + [(120, 9, 5.0)]
+    right = [(rng.randrange(3), round(rng.uniform(0, 360), 1), i) for i in range(90)]
+    for tolerance in (0.7, 7.0, 200.0):
+        want = {}
+        for i, s, a in left:
+            near = [(min(abs(a - b) % 360, 360 - abs(a - b) % 360), -j) for t, b, j in right if t == s]
+            near = [(round(d, 6), j) for d, j in near if d <= tolerance]
+            want[i] = -min(near)[1] if near else None
+        got = join.nearest_on_circle(spark.createDataFrame(left, "id long, s long, a double"),
+                                     spark.createDataFrame(right, "s long, b double, idx long"), ["s"], "a", "b",
+                                     tolerance, "idx")
+        got = {r.id: (r.match_idx, r.angle_diff) for r in got.collect()}
+        assert {i for i, (j, _) in got.items() if j is None} == {i for i, j in want.items() if j is None}
+        angle = {j: b for _, b, j in right}
+        for i, _, a in left:
+            if want[i] is not None:  # of two equally near rays, rounding may decide
+                best = abs(a - angle[want[i]]) % 360
+                assert math.isclose(got[i][1], min(best, 360 - best), abs_tol=1e-6)
+
+
+def test_boxes_of_any_size_equal_all_pairs(spark):
+    rng = random.Random(5)
+
+    def boxes(n, sizes):
+        for i in range(n):
+            w, s, side = rng.uniform(-30, 30), rng.uniform(-30, 30), rng.choice(sizes)
+            yield i, w, w + side * rng.random(), s, s + side
+    cells = [*boxes(200, [0.3, 1, 5]), (200, 3.75, 4.25, 3.75, 4.25), (201, 1.0, 1.0, 0.0, 2.0)]
+    regions = [*boxes(40, [0.5, 8, 60]), (40, 4.0, 5.0, 4.0, 5.0)]
+    columns = ["west", "east", "south", "north"]
+    want = {}
+    for i, w, e, s, n in cells:
+        for j, rw, re, rs, rn in regions:
+            x, y = min(e, re) - max(w, rw), min(n, rn) - max(s, rs)
+            if x > 0 and y > 0:
+                want[i, j] = x * y
+    tables = [spark.createDataFrame(rows, f"{p} long, " + ", ".join(f"{p}_{c} double" for c in columns))
+              for p, rows in (("c", cells), ("r", regions))]
+    got = join.box_overlap(*tables, 1.0, *({c: f"{p}_{c}" for c in columns} for p in "cr")).collect()
+    assert len(got) == len(want) and all(math.isclose(r.overlap_area, want[r.c, r.r]) for r in got)
+
+
 def test_best_per_key_and_ranks(spark):
     df = spark.createDataFrame([("x", 3.0, 2), ("x", 1.0, 5), ("x", 1.0, 4), ("y", None, 1), ("y", 2.0, 9)],
                                "g string, score double, id long")
@@ -83,7 +147,7 @@ def test_gaps_across_buckets_match_sorted_differences(spark):
     base = dt.datetime(2026, 3, 2)
     secs = [0, 10, 3599, 3601, 7200, 7200, 20000, 20005]
     df = spark.createDataFrame([("u", base + dt.timedelta(seconds=s)) for s in secs], "u string, t timestamp")
-    gaps = sorted(r.gap for r in consecutive_gaps(df, ["u"], "t", bucket_seconds=3600).collect())
+    gaps = sorted(r.gap for r in consecutive_gaps(df, ["u"], "t").collect())
     assert gaps == sorted(b - a for a, b in zip(secs, secs[1:]))
     z = exponentiality_test(consecutive_gaps(df, ["u"], "t"), ["u"], "gap").first()
     assert z.n_gaps == 6

@@ -75,32 +75,54 @@ def words(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(WORD_PATTERN), 0)
 
 
-# E-mail addresses and payment card candidates, as found by the redactor.
+# E-mail addresses as found by the redactor.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
-CARD_PATTERN = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# Digits in groups with one space or hyphen between them, 13 digits or more in all.
+DIGITS_PATTERN = r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -][0-9]++)*+"
+
+
+def _mask_cards(run: Column) -> Column:
+    """The digit groups of ``run`` with the cards among them masked, and how many there are.
+
+    A card is one or more whole groups, 13 to 19 digits in all, that pass the
+    Luhn check.  Of overlapping ones the first counts, of those the longest.
+    """
+    # As fields of a one-row array both are computed once, not for each group.
+    parts = F.struct(F.regexp_extract_all(run, F.lit("[0-9]+"), 0).alias("groups"),
+                     F.split(run, "[0-9]+", -1).alias("marks"))
+    return F.get(F.transform(F.array(parts), lambda p: _mask_groups(p["groups"], p["marks"])), F.lit(0))
+
+
+def _mask_groups(groups: Column, marks: Column) -> Column:
+    def card_end(i: Column) -> Column:
+        ends = F.transform(F.sequence(F.least(i + 19, F.size(groups)), i + 1, F.lit(-1)), lambda j: F.struct(
+            j.alias("end"), F.array_join(F.slice(groups, i + 1, j - i), "").alias("digits")))
+        fits = F.filter(ends, lambda e: F.length(e["digits"]).between(13, 19) & F.call_function("luhn_check", e["digits"]))
+        return F.get(fits, F.lit(0))["end"]
+
+    found = F.transform(groups, lambda g, i: F.struct(
+        i.alias("at"), F.concat(F.get(marks, i), g).alias("plain"),
+        F.concat(F.get(marks, i), F.lit("[CARD]")).alias("masked"), card_end(i).alias("end")))
+    start = F.struct(F.lit(0).alias("free"), F.lit("").alias("text"), F.lit(0).alias("n"))
+    return F.aggregate(found, start, lambda a, g: F.when(g["at"] < a["free"], a).when(g["end"].isNull(), F.struct(
+        a["free"].alias("free"), F.concat(a["text"], g["plain"]).alias("text"), a["n"].alias("n"))).otherwise(F.struct(
+            g["end"].alias("free"), F.concat(a["text"], g["masked"]).alias("text"), (a["n"] + 1).alias("n"))))
 
 
 def redact(col: Column) -> tuple[Column, Column, Column]:
     """(redacted text, e-mail count, card count).
 
-    E-mails are replaced first.  Card candidates are 13-19 digits with
-    optional single space or hyphen separators, not touching another digit;
-    only candidates passing the Luhn check become ``[CARD]``.  The text is
-    rebuilt from the pieces between candidates, so replacement and counting
+    E-mails are replaced first.  A card number may stand beside other numbers,
+    such as a date or a security code, and is found all the same.  The text is
+    rebuilt from the pieces between runs of digits, so replacement and counting
     see exactly the same matches.
     """
     n_email = F.regexp_count(col, F.lit(EMAIL_PATTERN))
     no_email = F.regexp_replace(col, EMAIL_PATTERN, "[EMAIL]")
-    cands = F.regexp_extract_all(no_email, F.lit(CARD_PATTERN), 0)
-
-    def is_card(c: Column) -> Column:
-        return F.call_function("luhn_check", F.regexp_replace(c, "[ -]", ""))
-
-    pieces = F.split(no_email, CARD_PATTERN, -1)
-    repl = F.transform(cands, lambda c: F.when(is_card(c), F.lit("[CARD]")).otherwise(c))
-    body = F.array_join(F.zip_with(F.slice(pieces, 1, F.size(cands)), repl,
-                                   lambda s, r: F.concat(s, r)), "")
-    text = F.when(F.size(cands) == 0, no_email).otherwise(F.concat(body, F.element_at(pieces, -1)))
-    n_card = F.size(F.filter(cands, is_card))
-    return (text, F.coalesce(n_email, F.lit(0)).cast("int"),
-            F.when(col.isNull(), F.lit(0)).otherwise(n_card).cast("int"))
+    runs = F.transform(F.regexp_extract_all(no_email, F.lit(DIGITS_PATTERN), 0), _mask_cards)
+    body = F.array_join(F.zip_with(F.split(no_email, DIGITS_PATTERN, -1), runs,
+                                   lambda piece, run: F.concat(piece, F.coalesce(run["text"], F.lit("")))), "")
+    any_run = no_email.rlike(DIGITS_PATTERN)
+    n_card = F.aggregate(runs, F.lit(0), lambda n, run: n + run["n"])
+    return (F.when(any_run, body).otherwise(no_email), F.coalesce(n_email, F.lit(0)).cast("int"),
+            F.when(any_run, n_card).otherwise(0).cast("int"))

@@ -1,21 +1,24 @@
 """Raster, radar and path operators on cell tables ``(row, col, values...)``.
 
 Rasters, sweeps and move lists are tables here, not in-memory arrays: runs
-are found with window functions per raster row, neighbourhoods by
-exploding each cell to the few patch centres that contain it, and nearest
-matches by bucketed equi-joins.
+are found with window functions per raster row, neighbourhoods are cut
+from tiles that share their borders, and nearest
+matches by walking both sides in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cairn.operators.join import box_overlap, nearest_on_circle
 from cairn.operators.window import prefix_sum
+from cairn.session import share_package
 
 
 # -------------------------------------------------------- vegetation index
@@ -76,31 +79,47 @@ def overlap_density(cells: DataFrame, regions: DataFrame, cell_deg: float, densi
 
 # --------------------------------------------------------------------- patches
 def grid_patches(cells: DataFrame, time: str, x: str, y: str, value: str, radius: int = 2,
-                 label_radius: int = 1, stride: int = 4) -> DataFrame:
-    """Neighbourhoods of strided centres that show activity, labelled from the next time step.
+                 label_radius: int = 1, stride: int = 4, tile: int = 64) -> DataFrame:
+    """Square patches around every ``stride``-th cell where there is activity, each labelled from the next time step.
 
-    Each active cell is sent to the centres within ``radius`` (at most
-    (2·radius/stride + 1)² of them), so the patch aggregation is a plain
-    group-by on (time, centre); the label is whether the next grid has
-    activity within ``label_radius`` of the same centre.
+    ``patch`` holds the rows (along ``y``) of the (2 radius + 1)² cells around
+    the centre, 0 where the grid has none; ``label`` is 1 if the next grid is
+    active within ``label_radius`` of the same centre.  Repeated cells add up.
+
+    Patches are cut from tiles of ``tile`` x ``tile`` cells.  A cell near a
+    border also goes to the tiles beyond it, so that each tile can cut its own
+    patches whole, however dense the grid.
     """
-    active = cells.filter(F.col(value) > 0)
-
-    def to_centres(df: DataFrame, r: int) -> DataFrame:
-        offs = F.sequence(F.lit(-r), F.lit(r))
-        near = df.select(time, x, y, value, F.explode(offs).alias("_dx")).select(
-            "*", F.explode(offs).alias("_dy"))
-        cx, cy = F.col(x) + F.col("_dx"), F.col(y) + F.col("_dy")
-        return near.filter((cx % stride == 0) & (cy % stride == 0)).select(
-            time, cx.alias("cx"), cy.alias("cy"), value)
-
-    patches = to_centres(active, radius).groupBy(time, "cx", "cy").agg(
-        F.count(F.lit(1)).alias("active_cells"), F.sum(value).alias("activity"))
-    later = to_centres(active, label_radius).select((F.col(time) - 1).alias(time), "cx", "cy").distinct()
-    later = later.withColumn("label", F.lit(1))
-    out = patches.join(later, [time, "cx", "cy"], "left")
-    return out.select(time, F.col("cx").alias("centre_x"), F.col("cy").alias("centre_y"), "active_cells",
-                      "activity", F.coalesce("label", F.lit(0)).alias("label"))
+    share_package(cells.sparkSession)
+    margin = max(radius, label_radius)
+    known = cells.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & (F.col(value) > 0)).select(
+        F.col(time).cast("long").alias("t"), F.col(x).cast("long").alias("x"), F.col(y).cast("long").alias("y"),
+        F.col(value).cast("double").alias("v"))
+
+    def tiles(at: str) -> Column:
+        return F.explode(F.sequence(F.floor((F.col(at) - margin) / tile), F.floor((F.col(at) + margin) / tile)))
+
+    placed = known.withColumn("tx", tiles("x")).withColumn("ty", tiles("y"))
+    steps = F.array(F.struct("t", F.lit(0).alias("later")), F.struct((F.col("t") - 1).alias("t"), F.lit(1).alias("later")))
+    rows = placed.select("tx", "ty", "x", "y", "v", F.inline(steps))
+
+    def cut(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        t, tx, ty = (int(k) for k in key)
+        grids = np.zeros((2, tile + 2 * margin, tile + 2 * margin))
+        np.add.at(grids, (pdf["later"], pdf["y"] - ty * tile + margin, pdf["x"] - tx * tile + margin), pdf["v"])
+        found = []
+        for cy in range(-(-ty * tile // stride) * stride, (ty + 1) * tile, stride):
+            for cx in range(-(-tx * tile // stride) * stride, (tx + 1) * tile, stride):
+                j, i = cy - ty * tile + margin, cx - tx * tile + margin
+                patch = grids[0, j - radius:j + radius + 1, i - radius:i + radius + 1]
+                if patch.any():
+                    later = grids[1, j - label_radius:j + label_radius + 1, i - label_radius:i + label_radius + 1]
+                    found.append((t, cx, cy, patch.tolist(), int((patch > 0).sum()), patch.sum(), int(later.any())))
+        return pd.DataFrame(found, columns=["t", "centre_x", "centre_y", "patch", "active_cells", "activity", "label"])
+
+    cut_rows = rows.groupBy("t", "tx", "ty").applyInPandas(
+        cut, "t long, centre_x long, centre_y long, patch array<array<double>>, active_cells int, activity double, label int")
+    return cut_rows.withColumnRenamed("t", time)
 
 
 # -------------------------------------------------------------- radar clutter

@@ -134,24 +134,3 @@ def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
 def drop_matching(df: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows whose key does not appear in ``seen`` (an anti-join)."""
     return df.join(seen.select(*on), list(on), "left_anti")
-
-
-def period_over_period(df: DataFrame, keys: Sequence[str], period: str, value: str,
-                       max_ratio: float | None = None) -> DataFrame:
-    """Each period's total joined to the same keys' previous period, with difference and ratio.
-
-    Totals per (keys, period) are computed once; the previous period is the
-    same table shifted by one, joined on (keys, period), an equi-join.
-    """
-    totals = df.groupBy(*keys, period).agg(F.sum(value).alias("curr"))
-    prev = totals.select(*keys, (F.col(period) + 1).alias(period), F.col("curr").alias("prev"))
-    both = totals.join(prev, [*keys, period])
-    ratio = F.when(F.col("prev") == 0, None).otherwise(F.col("curr") / F.col("prev"))
-    out = both.withColumn("diff", F.col("curr") - F.col("prev")).withColumn("ratio", ratio)
-    return out.filter(F.col("ratio") < max_ratio) if max_ratio is not None else out
-
-
-def merge_new(seen: DataFrame, found: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(new keys of ``found`` not in ``seen``, de-duplicated union of both)."""
-    new = found.join(seen.select(*on), list(on), "left_anti").dropDuplicates(list(on))
-    return new, seen.unionByName(found).dropDuplicates(list(on))

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 from cairn.operators.join import estimated_bytes
 from cairn.session import read_table
 
-# A small default lexicon of common English, French, German and Spanish
-# sentiment words with polarity +1 or -1.
-POSITIVE_WORDS = ["good", "great", "excellent", "happy", "love", "wonderful", "best", "nice", "thanks",
-                  "thank", "helpful", "perfect", "bon", "bien", "merci", "super", "gut", "danke", "toll",
-                  "bueno", "gracias", "genial"]
-NEGATIVE_WORDS = ["bad", "terrible", "awful", "sad", "hate", "worst", "poor", "wrong", "problem", "angry",
-                  "useless", "broken", "mauvais", "mal", "triste", "schlecht", "leider", "falsch", "malo",
-                  "terrible", "problema"]
+# A small default lexicon of common English, French, German and Spanish sentiment words by polarity.
+LEXICON = {
+    1.0: ["excellent", "love", "wonderful", "best", "perfect", "super", "toll", "genial"],
+    0.5: ["good", "great", "happy", "nice", "thanks", "thank", "helpful", "bon", "bien", "merci", "gut", "danke",
+          "bueno", "gracias"],
+    -0.5: ["bad", "sad", "poor", "wrong", "problem", "leider", "falsch", "mal", "malo", "triste", "problema"],
+    -1.0: ["terrible", "awful", "hate", "worst", "angry", "useless", "broken", "mauvais", "schlecht"],
+}
 
 
 def default_lexicon(spark: SparkSession) -> DataFrame:
-    rows = [(w, 1.0) for w in POSITIVE_WORDS] + [(w, -1.0) for w in NEGATIVE_WORDS]
-    return spark.createDataFrame(rows, "word string, polarity double").dropDuplicates(["word"])
+    rows = [(word, polarity) for polarity, words in LEXICON.items() for word in words]
+    return spark.createDataFrame(rows, "word string, polarity double")
 
 
 def sentence_sentiment(turns: DataFrame, text: str, keys: list[str], lexicon: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cairn.session import output_path, table_path
+from cairn.session import output_path, read_table, stored, table_path
 from cairn.sources import tables
 
 # The declared record of one station reading.
@@ -98,10 +98,10 @@ SELECT loc_id, lat, lng, dist_kms FROM d ORDER BY dist_kms, loc_id, lat, lng LIM
 """
 
 
-def great_circle_km(lat, lng, lat0: float, lon0: float):
+def great_circle_km(lat: Column, lng: Column, lat0: Column, lon0: Column) -> Column:
     """Law-of-cosines distance, in the units of the station-search formula."""
-    c = (F.sin(F.radians(lat)) * F.sin(F.radians(F.lit(lat0)))
-         + F.cos(F.radians(lat)) * F.cos(F.radians(F.lit(lat0))) * F.cos(F.radians(lng - F.lit(lon0))))
+    c = (F.sin(F.radians(lat)) * F.sin(F.radians(lat0))
+         + F.cos(F.radians(lat)) * F.cos(F.radians(lat0)) * F.cos(F.radians(lng - lon0)))
     c = F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
     return F.degrees(F.acos(c)) * 60 * 1.515 * 1.609344
 
@@ -110,5 +110,42 @@ def weather_nearest_stations(spark: SparkSession, data_dir: str, lat0: float = 4
                              lon0: float = -100.0, k: int = 10) -> DataFrame:
     """The ``k`` stations nearest to (lat0, lon0) (a top-k report)."""
     stations = _obs(spark, data_dir).select(F.regexp_replace("loc_id", r"^\s+|\s+$", "").alias("loc_id"), "lat", "lng").distinct()
-    d = stations.withColumn("dist_kms", great_circle_km(F.col("lat"), F.col("lng"), lat0, lon0))
+    d = stations.withColumn("dist_kms", great_circle_km(F.col("lat"), F.col("lng"), F.lit(lat0), F.lit(lon0)))
     return d.orderBy("dist_kms", "loc_id", "lat", "lng").limit(k)
+
+
+# ---------------------------------------------------------- airport weather
+AIRPORT_WEATHER_SQL = "WITH r AS (" + TYPED_LOAD_SQL + """),
+s AS (SELECT DISTINCT loc_id, lat, lng FROM r),
+d AS (SELECT a.airport, s.*, degrees(acos(least(greatest(
+        sin(radians(s.lat)) * sin(radians(a.latitude))
+        + cos(radians(s.lat)) * cos(radians(a.latitude)) * cos(radians(s.lng - a.longitude)), -1.0), 1.0)))
+        * 60 * 1.515 * 1.609344 AS dist_kms FROM airports a, s),
+n AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY airport ORDER BY dist_kms, loc_id, lat, lng) = 1)
+SELECT n.airport, r.obs_date, n.loc_id, ANY_VALUE(n.dist_kms) AS dist_kms, MIN(low_temp) AS low_temp,
+       MAX(high_temp) AS high_temp, MAX(precip) AS precip
+FROM n JOIN r ON r.loc_id = n.loc_id AND r.lat = n.lat AND r.lng = n.lng
+WHERE r.obs_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def airport_weather(readings: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each airport's weather by day, from its nearest station.
+
+    ``airports`` is a fixed reference table, so every task compares its own
+    stations with all of them and passes on one station per airport.
+    """
+    station = ["loc_id", "lat", "lng"]
+    days = stored(readings.groupBy(*station, "obs_date").agg(
+        F.min("low_temp").alias("low_temp"), F.max("high_temp").alias("high_temp"), F.max("precip").alias("precip")), "days")
+    apart = great_circle_km(F.col("lat"), F.col("lng"), F.col("latitude"), F.col("longitude"))
+    near = (days.select(*station).distinct().withColumn("_all", F.lit(1))
+                .join(F.broadcast(airports.select("airport", "latitude", "longitude", F.lit(1).alias("_all"))), "_all")
+                .groupBy("airport").agg(F.min(F.struct(apart.alias("dist_kms"), *station)).alias("_s")))
+    return (near.select("airport", "_s.*").join(days.filter(F.col("obs_date").isNotNull()), station)
+                .select("airport", "obs_date", "loc_id", "dist_kms", "low_temp", "high_temp", "precip"))
+
+
+def airport_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily low, high and precipitation for every airport with readings nearby."""
+    return airport_weather(conform(_obs(spark, data_dir)), read_table(spark, data_dir, "airports"))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import output_path
+from cairn.session import output_path, stored
 
 
 def _table_exists(spark: SparkSession, name: str) -> bool:
@@ -99,6 +99,30 @@ def read_partitioned(spark: SparkSession, path: str, by: str, start, end) -> Dat
     return spark.read.parquet(path).filter(F.col(by).between(F.lit(start), F.lit(end)))
 
 
+def merge_new(found: DataFrame, table: str, by: Sequence[str], merge: int, buckets: int = 64) -> DataFrame:
+    """Adds to ``table`` the different rows of ``found`` that it lacks, marked with ``merge``; returns those rows.
+
+    The table, made if missing, is stored in buckets of the columns ``by``,
+    which must not be null.  Comparing therefore moves only the rows found,
+    never the known ones.  Other columns may be null, and null equals null.
+    Merging the same rows again adds nothing.
+    """
+    spark = found.sparkSession
+    new = found.distinct()
+    if _table_exists(spark, table):
+        known = spark.table(table).select(*[F.col(c).alias(f"_known_{c}") for c in found.columns])
+        same = F.lit(True)
+        for c in found.columns:
+            mine, theirs = F.col(c), F.col(f"_known_{c}")
+            # Written so that only the bucket columns become join keys.
+            same &= (mine == theirs) if c in by else ~F.coalesce(mine != theirs, mine.isNull() != theirs.isNull())
+        new = new.join(known, same, "left_anti")
+    new = stored(new, "new-rows")
+    (new.withColumn("merge", F.lit(merge)).write.format("parquet").bucketBy(buckets, *by).mode("append")
+        .saveAsTable(table))
+    return new
+
+
 def fan_out(df: DataFrame, branches: Mapping[str, Callable[[DataFrame], object]]) -> dict[str, object]:
     """Runs several sinks over one read; the input is cached so it is scanned once."""
     cached = df.persist()
@@ -106,8 +130,3 @@ def fan_out(df: DataFrame, branches: Mapping[str, Callable[[DataFrame], object]]
         return {name: branch(cached) for name, branch in branches.items()}
     finally:
         cached.unpersist()
-
-
-def job_output(spark: SparkSession, job: str, part: str) -> str:
-    """Folder for one file output of a named job."""
-    return output_path(spark, job, part)

@@ -19,8 +19,8 @@ from cairn.plans import cases, documents, flights, natality
 
 
 # ------------------------------------------------------------------ redaction
+DIGITS = "0123456789"
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
-CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -37,17 +37,20 @@ def redact_py(text):
     if text is None:
         return None, 0, 0
     n_email = len(EMAIL.findall(text))
-    t = EMAIL.sub("[EMAIL]", text)
-    n_card = 0
-
-    def sub(m):
-        nonlocal n_card
-        if luhn(re.sub(r"[ -]", "", m.group(0))):
-            n_card += 1
-            return "[CARD]"
-        return m.group(0)
-
-    return CARD.sub(sub, t), n_email, n_card
+    t, out, n_card, i = EMAIL.sub("[EMAIL]", text), [], 0, 0
+    while i < len(t):
+        end = None
+        if t[i] in DIGITS and (i == 0 or t[i - 1] not in DIGITS):
+            digits, j = "", i
+            while j < len(t) and len(digits) < 20 and (t[j] in DIGITS or t[j] in " -" and t[j - 1] in DIGITS):
+                digits += t[j].strip(" -")
+                j += 1
+                if t[j - 1] in DIGITS and t[j:j + 1] not in (*DIGITS,) and 13 <= len(digits) <= 19 and luhn(digits):
+                    end = j
+        out.append(t[i] if end is None else "[CARD]")
+        n_card += end is not None
+        i = end or i + 1
+    return "".join(out), n_email, n_card
 
 
 # Made-up contact details and card numbers, written for this test.
@@ -58,8 +61,24 @@ REDACT_ROWS = [
     "",
     None,
     "mixed x@y.io 378282246310005, end",
+    "12 " * 300 + "1-" * 9000,
 ]
 
+# Made-up as well, with the expected texts written by hand.
+REDACTED = {
+    "4111 1111 1111 1111 123": "[CARD] 123",
+    "on 03-27 4111-1111-1111-1111 code 123": "on 03-27 [CARD] code 123",
+    "7 5500005555555559 4111111111111111": "7 [CARD] [CARD]",
+    "x4111 1111 1111 1111  99 9": "x[CARD]  99 9",
+    "41111111111111110 stays": "41111111111111110 stays",
+    "4111 1111 1111 11110": "4111 1111 1111 11110",
+}
+
+
+def test_cards_beside_other_numbers(spark):
+    df = spark.createDataFrame([(t,) for t in REDACTED], "t string")
+    assert {r.t: r.out for r in df.select("t", redact(F.col("t"))[0].alias("out")).collect()} == REDACTED
+
 
 def test_redact_matches_python(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(REDACT_ROWS)], "doc_id long, text string")

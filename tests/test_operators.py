@@ -40,17 +40,6 @@ def test_lookup_defaults_and_matching(spark):
     assert out == {1: "a", 2: "b", 3: "unknown"}
     assert join.keep_matching(facts, dim, ["k"]).count() == 2
     assert [r.k for r in join.drop_matching(facts, dim, ["k"]).collect()] == [3]
-    new, union = join.merge_new(dim, facts.select("k").withColumn("name", F.lit("z")), ["k"])
-    assert [r.k for r in new.collect()] == [3] and union.count() == 3
-
-
-def test_period_over_period(spark):
-    rows = [("a", 2000, 10.0), ("a", 2001, 5.0), ("a", 2001, 3.0), ("b", 2000, 0.0), ("b", 2001, 4.0)]
-    df = spark.createDataFrame(rows, "k string, y int, q double")
-    out = {(r.k, r.y): (r.prev, r.curr, r.ratio) for r in join.period_over_period(df, ["k"], "y", "q").collect()}
-    assert out[("a", 2001)] == (10.0, 8.0, 0.8)
-    assert out[("b", 2001)][2] is None
-    assert join.period_over_period(df, ["k"], "y", "q", max_ratio=0.9).count() == 1
 
 
 def test_asof_and_circle_joins(spark):
@@ -260,3 +249,56 @@ def test_anomalies_keep_rows_without_vector_or_sequence(spark):
     assert len(got) == 63 and [i for i, r in got.items() if r.is_anomaly] == [60]
     assert got[61].distance is None and got[62].distance is None
     assert got[0].sequence_flagged and not got[1].sequence_flagged and got[61].sequence_flagged is False
+
+
+def test_merge_moves_only_new_rows(spark):
+    from cairn.sources.tables import merge_new
+
+    ddl = "a string, b string, n long"
+    first = [("x", "y", 1), ("x", "y", None), ("x", "y", 1), ("X", "y", 1)]
+    second = [("x", "y", None), ("x", "y", 2), ("z", "y", None), ("x", "y", 1), ("z", "y", None)]
+    assert merge_new(spark.createDataFrame(first, ddl), "merged_keys", ["a", "b"], 0, 4).count() == 3
+    found = spark.createDataFrame(second, ddl)
+    assert sorted(map(tuple, merge_new(found, "merged_keys", ["a", "b"], 1, 4).collect()), key=str) == [
+        ("x", "y", 2), ("z", "y", None)]
+    assert merge_new(found, "merged_keys", ["a", "b"], 2, 4).count() == 0
+    assert spark.table("merged_keys").groupBy("merge").count().count() == 2
+    # The known rows are read in their buckets: one exchange for the rows found, none for the table.
+    known = spark.table("merged_keys").hint("merge")
+    plan = found.join(known, ["a", "b"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_patches_come_whole_across_tiles(spark):
+    from cairn.operators.grid import grid_patches
+
+    rng = random.Random(4)
+    cells = [(t, x, y, 1 + rng.randrange(3)) for t in (1, 2, 4) for x in range(-9, 20) for y in range(-5, 14)
+             if rng.random() < 0.12]
+    at = {c[:3]: c[3] for c in cells}
+    want = {}
+    for t in (0, 1, 2, 3, 4):
+        for cx in range(-12, 24, 3):
+            for cy in range(-12, 24, 3):
+                patch = [[float(at.get((t, cx + i, cy + j), 0)) for i in (-2, -1, 0, 1, 2)] for j in (-2, -1, 0, 1, 2)]
+                if any(map(any, patch)):
+                    want[t, cx, cy] = patch, int(any((t + 1, cx + i, cy + j) in at for i in (-1, 0, 1) for j in (-1, 0, 1)))
+    df = spark.createDataFrame([*cells, (1, None, 3, 5), (1, 2, 2, None)], "t int, x int, y int, v int")
+    got = grid_patches(df, "t", "x", "y", "v", radius=2, label_radius=1, stride=3, tile=8).collect()
+    assert {(r.t, r.centre_x, r.centre_y): (r.patch, r.label) for r in got} == want and len(got) == len(want)
+
+
+def test_scorer_and_sentiment_on_odd_rows(spark):
+    from cairn.plans.conversations import default_lexicon, sentence_sentiment
+    from cairn.plans.embeddings import annotate, mahalanobis, softmax_labeller
+
+    df = spark.createDataFrame([(1, [0.0, 2.0]), (2, None), (3, []), (4, [5.0]), (5, [1.0, 1.0])], "id int, embedding array<double>")
+    got = {r.id: (r.pred_label, r.pred_prob) for r in annotate(df, softmax_labeller, "pred_label bigint, pred_prob double").collect()}
+    assert got[2] == got[3] == (None, None) and got[4] == (0, 1.0) and got[5] == (0, 0.5)
+    assert got[1][0] == 1 and math.isclose(got[1][1], 1 / (1 + math.exp(-2)))
+    assert [r.distance for r in mahalanobis(df.filter("id IN (2, 3)"), "embedding").collect()] == [None, None]
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, "This is good. I love it, good work! Nothing here.")], "turn int, text string")
+    scores = {r.sentence_idx: (r.score, r.magnitude) for r in
+              sentence_sentiment(turns, "text", ["turn"], default_lexicon(spark)).collect()}
+    assert scores == {0: (0.5, 0.5), 1: (0.75, 1.5), 2: (0.0, 0.0)}

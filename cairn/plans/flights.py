@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -376,24 +376,31 @@ def flight_daily_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- classifier
+HIDDEN_LAYERS = [8, 4]
 CLASSIFIER_FEATURES = ["dep_delay", "taxi_out", "distance", "avg_dep_delay"]
 
 
-def _classifier_stages(features: list[str]):
+def _classifier_stages(features: list[str], kind: str = "logistic"):
     imputed = [f"{c}_f" for c in features]
-    return [Imputer(inputCols=features, outputCols=imputed, strategy="mean"),
-            VectorAssembler(inputCols=imputed, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="ontime", maxIter=50)]
+    ready = [Imputer(inputCols=features, outputCols=imputed, strategy="mean"),
+             VectorAssembler(inputCols=imputed, outputCol="_raw" if kind == "neural" else "features")]
+    if kind == "neural":
+        return [*ready, StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
+                MultilayerPerceptronClassifier(featuresCol="features", labelCol="ontime", maxIter=100, seed=5,
+                                               layers=[len(features), *HIDDEN_LAYERS, 2])]
+    return [*ready, LogisticRegression(featuresCol="features", labelCol="ontime", maxIter=50)]
 
 
-def flight_ontime_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.7,
-                             model_path: str | None = None) -> DataFrame:
-    """Logistic on-time model trained on train days, saved, reloaded and evaluated at ``threshold``."""
-    model_path = model_path or output_path(spark, "flight_model", uuid.uuid4().hex)
-    feats = delay_features(spark, data_dir).persist()
+def evaluated_classifier(feats: DataFrame, model_path: str, kind: str = "logistic", threshold: float = 0.7,
+                         balanced: bool = False) -> DataFrame:
+    """An on-time model of one ``kind``, trained on train days, saved, reloaded and evaluated at ``threshold``.
+
+    ``balanced`` gives late and on-time flights the same total weight in training.
+    """
+    feats = feats.persist()
     train = feats.filter("is_train_day")
-    model = ml.fit_pipeline(train, _classifier_stages(CLASSIFIER_FEATURES))
-    model = ml.save_and_reload(model, model_path)
+    fitted = ml.balanced_rows(train, "ontime", ["fl_date", "carrier", "fl_num", "origin"]) if balanced else train
+    model = ml.save_and_reload(ml.fit_pipeline(fitted, _classifier_stages(CLASSIFIER_FEATURES, kind)), model_path)
     reports = []
     for split, part in [("train", train), ("eval", feats.filter(~F.col("is_train_day")))]:
         scored = ml.positive_probability(model.transform(part))
@@ -401,7 +408,22 @@ def flight_ontime_classifier(spark: SparkSession, data_dir: str, threshold: floa
     out = reports[0].unionByName(reports[1])
     rows = out.collect()
     feats.unpersist()
-    return spark.createDataFrame(rows, out.schema)
+    return feats.sparkSession.createDataFrame(rows, out.schema)
+
+
+def flight_ontime_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.7,
+                             model_path: str | None = None) -> DataFrame:
+    """Logistic on-time model evaluated per split."""
+    return evaluated_classifier(delay_features(spark, data_dir),
+                                model_path or output_path(spark, "flight_model", uuid.uuid4().hex), threshold=threshold)
+
+
+def flight_neural_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                             model_path: str | None = None) -> DataFrame:
+    """A multilayer perceptron for on-time arrival that weighs late and on-time flights alike, evaluated per split."""
+    return evaluated_classifier(delay_features(spark, data_dir),
+                                model_path or output_path(spark, "flight_network", uuid.uuid4().hex), "neural",
+                                threshold, balanced=True)
 
 
 # ------------------------------------------------------- stream scoring

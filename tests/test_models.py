@@ -8,6 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from cairn.operators.ml import balanced_rows
 from cairn.plans import documents, embeddings, flights, natality, pricing, quality, stays, taxi
 
 
@@ -114,6 +115,23 @@ def test_every_word_has_a_vector(spark, tmp_path):
     assert cosine("cat", "dog") > cosine("cat", "alone")
 
 
+def test_neural_classifier_weighs_classes_alike(spark, small):
+    out = _by_split(flights.flight_neural_classifier(spark, small))
+    assert out["eval"]["auc"] >= 0.8
+    feats = flights.delay_features(spark, small).filter(~F.col("is_train_day"))
+    late = feats.agg(F.avg(1 - F.col("ontime"))).first()[0]
+    # Late flights are rarer, but predicted late ones are mostly late.
+    assert out["eval"]["frac_correct_late"] > max(0.5, late)
+
+
+def test_balanced_rows(spark):
+    rows = [(i, 1.0) for i in range(1000)] + [(i, 0.0) for i in range(1000, 1300)]
+    out = balanced_rows(spark.createDataFrame(rows, "id long, y double"), "y", ["id"])
+    assert out.columns == ["id", "y"] and out.select("id").distinct().count() == 1300
+    counts = {r.y: r["count"] for r in out.groupBy("y").count().collect()}
+    assert counts[1.0] == 1000 and abs(counts[0.0] - 1000) < 50
+
+
 def test_top_unseen_equals_all_scores(spark, small):
     table = stays.acco_top_unseen(spark, small)
     assert table.columns == ["userId", "rank", "accoId", "title", "prediction"]

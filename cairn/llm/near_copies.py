@@ -13,7 +13,9 @@ hash order, long enough that two similar sets share a known number of them:
 
 Sets that share too few keys with any other are similar to none.  What is left
 is gathered in groups by shared keys and compared set by set in blocks, so no
-pair of documents ever becomes a row; each block returns a spanning forest.
+pair of documents ever becomes a row; each block returns a spanning forest.  In
+a large group every part first meets one other; only the sets that this leaves
+apart from most of the group are then compared with all of it.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ from cairn.llm.shingles import mix, shingles
 PERCENT = 80
 #: Lists whose key is a multiple of this number are measured for the boundary.
 SAMPLED_KEYS = 64
-#: Sets to a block; a block of two parts compares twice as many.
-BLOCK = 512
+#: Shingles to a part of a group, and sets to a part; sets are compared in blocks of at most two parts.
+PART_SHINGLES, PART_SETS = 1 << 19, 512
 SINGLE, PAIR = 0, 1
 
 
@@ -156,24 +158,59 @@ def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": doc[other], "b": doc[first[other]]})
 
 
-def _blocks(groups: DataFrame) -> DataFrame:
-    """The blocks of each doc: ``doc``, ``block``.  Any two docs of a group meet in one.
+def _tied(rare: DataFrame) -> DataFrame:
+    """``node`` and ``component``: the sets that share rare keys, directly or over others.
 
-    Small groups share a block.  A large one is dealt over parts, and each pair of parts is a block.
+    A first pass links each set with one other only.  Most keys then lie within
+    one component, and just the rest are looked at again, so the work grows with
+    the postings and not with the pairs of sets in a group.
     """
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    few = groups.join(sizes, "component")
-    shared = 1 + groups.count() // BLOCK
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc"), parts).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.concat_ws(
-        ":", F.col("component"), F.least(own, other), F.greatest(own, other)))
+    links = stored(_shared_keys(rare), "rare-keys")
+    one = links.groupBy("doc").agg(F.min("leader").alias("leader"))
+    near = connected_components(one.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
+    named = (one.select("doc").join(near, F.col("doc") == F.col("node"), "left")
+                .select("doc", F.coalesce("component", "doc").alias("near")))
+    named = stored(named, "near-groups")
+    apart = _shared_keys(links.join(named, "doc").select("key", F.col("near").alias("doc")).distinct())
+    joined = connected_components(apart.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
+    return named.join(joined, F.col("near") == F.col("node"), "left").select(
+        F.col("doc").alias("node"), F.coalesce("component", "near").alias("component"))
+
+
+def _dealt(groups: DataFrame, part: int) -> DataFrame:
+    """``groups`` (doc, component, n) with the number of ``parts`` of each group and a set's ``own`` part."""
+    weight = F.sum(F.col("n") / PART_SHINGLES + 1 / part)
+    sizes = groups.groupBy("component").agg(F.ceil(weight).cast("int").alias("parts"), weight.alias("weight"))
+    return groups.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("doc"), "parts").cast("int"))
+
+
+def _first_blocks(dealt: DataFrame) -> DataFrame:
+    """``doc`` and ``block``: small groups share blocks; of a large one each part meets the first part."""
+    shared = 1 + int(dealt.select("component", "weight").distinct().agg(F.sum("weight")).first()[0] or 0)
     alone = F.array(F.pmod(F.xxhash64("component"), F.lit(shared)).cast("string"))
-    return few.select("doc", F.explode(F.when(F.col("size") <= BLOCK, alone).otherwise(pairs)).alias("block"))
+    own = F.when(F.col("own") > 0, F.array("own")).otherwise(F.sequence(F.lit(1), F.greatest("parts", F.lit(2)) - 1))
+    met = F.transform(own, lambda p: F.concat_ws(":", "component", p))
+    return dealt.select("doc", F.explode(F.when(F.col("parts") == 1, alone).otherwise(met)).alias("block"))
+
+
+def _other_blocks(dealt: DataFrame, linked: DataFrame, part: int) -> DataFrame:
+    """``doc`` and ``block`` for large groups: sets not yet linked with most of their group meet all of it."""
+    large = (dealt.filter("parts > 1").join(linked.select(F.col("node").alias("doc"), F.col("component").alias("_link")),
+                                            "doc", "left").withColumn("_link", F.coalesce("_link", "doc")))
+    large = stored(large, "large-groups")
+    most = (large.groupBy("component", "_link").agg(F.count(F.lit(1)).alias("c"))
+                 .groupBy("component").agg(F.max_by("_link", "c").alias("_most")))
+    rest = large.join(most, "component").filter("_link <> _most").select("doc", "component", "n")
+    rest = stored(_dealt(rest, part).select("doc", "component", F.col("parts").alias("few"), F.col("own").alias("at")), "rest")
+    everyone = large.join(rest.select("component", "few").distinct(), "component").select(
+        "doc", "component", "own", F.explode(F.sequence(F.lit(0), F.col("few") - 1)).alias("at"))
+    again = rest.join(large.select("component", "parts").distinct(), "component").select(
+        "doc", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("own"), "at")
+    return everyone.unionByName(again).select("doc", F.concat_ws(":", "component", "own", "at").alias("block")).distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                number: str | None = None) -> DataFrame:
+                number: str | None = None, part: int = PART_SETS) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     A text of fewer than five words is one shingle; one without words, or null,
@@ -228,19 +265,24 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     enough = (shared.groupBy("doc", F.col("key").bitwiseAND(1).alias("kind")).agg(F.count(F.lit(1)).alias("c"))
                     .join(classes.select("doc", "n"), "doc").filter(F.col("c") >= needed).select("doc").distinct())
     enough = stored(enough, "candidates")
-    links = _shared_keys(_rare_keys(shared.select("key", "doc").join(enough, "doc", "left_semi"), classes, needed))
-    groups = connected_components(links.select(F.col("doc").alias("a"), F.col("leader").alias("b")))
-    blocks = stored(_blocks(groups.withColumnRenamed("node", "doc")), "blocks")
+    groups = _tied(_rare_keys(shared.select("key", "doc").join(enough, "doc", "left_semi"), classes, needed))
+    dealt = stored(_dealt(groups.withColumnRenamed("node", "doc").join(classes.select("doc", "n"), "doc"), part), "groups")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text.as_py()).tobytes() for text in batch["_text"]]
             yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(found, pa.binary())], ["doc", "found"])
 
-    members = rows_once(rows.withColumnRenamed("doc", "_row"), blocks.select(F.col("doc").alias("_row")).distinct())
-    members = members.select("_row", "_text").mapInArrow(full, "doc long, found binary")
-    similar = members.join(blocks, "doc").groupBy("block").applyInPandas(_links_in_block, "a long, b long")
-    linked = connected_components(stored(similar, "links"))
+    def compared(blocks: DataFrame) -> DataFrame:
+        blocks = stored(blocks, "blocks")
+        members = rows_once(rows.withColumnRenamed("doc", "_row"), blocks.select(F.col("doc").alias("_row")).distinct())
+        members = members.select("_row", "_text").mapInArrow(full, "doc long, found binary")
+        return stored(members.join(blocks, "doc").groupBy("block").applyInPandas(_links_in_block, "a long, b long"), "links")
+
+    links = compared(_first_blocks(dealt))
+    linked = connected_components(links)
+    if not dealt.filter("parts > 1").isEmpty():
+        linked = connected_components(links.unionByName(compared(_other_blocks(dealt, linked, part))))
 
     joined = classes.join(linked.withColumnRenamed("node", "doc"), "doc")
     least = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -30,8 +30,11 @@ _TOGETHER = 1_000
 
 
 def _is_plain(word: str) -> bool:
-    """Only letters and digits, of alphabets that every version of Unicode classifies alike."""
-    return word.isalnum() and max(word) < "\u0530"
+    """Only letters and digits, of alphabets that every version of Unicode classifies alike.
+
+    The same must hold in lower case, as some tokenizers see it: there a dotted capital I gains a combining mark.
+    """
+    return word.isalnum() and word.lower().isalnum() and max(word) < "\u0530"
 
 
 class ChunkEncoder:

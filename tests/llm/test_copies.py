@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.llm import exact_copies, near_copies, repeated_passages
@@ -32,7 +34,25 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies(docs, rows):
+def _variants():
+    """A large group of near copies, some of them linked with a few others only."""
+    rng = random.Random(3)
+    base = [f"v{i}" for i in range(50)]
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(50)] = f"x{rng.randrange(40)}"
+        rows.append((i + 1, " ".join(words), *"abcdef"))
+    return rows
+
+
+@pytest.mark.parametrize("part", [9, near_copies.PART_SETS])
+def test_large_groups_of_near_copies(save, part):
+    test_near_copies(save(_variants()), _variants(), part)
+
+
+def test_near_copies(docs, rows, part=near_copies.PART_SETS):
     sets = [_shingles(text) for _, text, *_ in rows]
     group = list(range(len(rows)))
     links = 0
@@ -43,7 +63,7 @@ def test_near_copies(docs, rows):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     least = {g: min(rows[i][0] for i in range(len(rows)) if group[i] == g) for g in group}
-    got = near_copies.near_copies(docs).collect()
+    got = near_copies.near_copies(docs, part=part).collect()
     assert links > 10
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == \
         sorted((row[0], len(s), least[g]) for row, s, g in zip(rows, sets, group))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_root, read_table, stored
 
-__all__ = ["SPACE", "checkpointed", "documents", "free_name", "rows_once", "salted_left_join", "share_package",
-           "stored", "text_or_empty", "words"]
+__all__ = ["SPACE", "checkpointed", "documents", "free_name", "row_numbers", "rows_once", "salted_left_join",
+           "share_package", "stored", "text_or_empty", "words"]
 
 #: Words are maximal runs of anything but the six ASCII white-space characters.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -46,6 +46,19 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+def row_numbers(docs: DataFrame) -> Column:
+    """A number for each row of ``docs``, the same whenever its files are read again in this session.
+
+    Rows are numbered by the splits of the files, which by default depend on
+    the cores that Spark has at that moment; their least number is held fixed
+    from here on, so that executors may come and go.
+    """
+    spark, splits = docs.sparkSession, "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(splits, None):
+        spark.conf.set(splits, str(spark.sparkContext.defaultParallelism))
+    return F.monotonically_increasing_id()
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

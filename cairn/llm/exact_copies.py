@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import documents, free_name, salted_left_join, stored, text_or_empty
+from cairn.llm.common import documents, free_name, row_numbers, salted_left_join, stored, text_or_empty
 
 SLOTS = 1 << 18
 PREFIX_CHARS = 64
@@ -36,7 +36,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.col("_text")
     rows = docs.select(F.col(id_col).alias("_id"), text_or_empty(text_col).alias("_text"),
                        *[c.alias(k) for k, c in (keep or {}).items()])
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.withColumn("_row", row_numbers(docs))
     by_length = F.pmod(F.xxhash64(F.octet_length(text)), F.lit(SLOTS))
     rows = rows.withColumn("_s1", by_length).join(_shared_slots(rows, by_length, "_s1"), "_s1", "left")
     by_prefix = F.when(F.col("_s1_shared"), F.pmod(
@@ -61,7 +61,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without all but one of the rows that share a text; columns unchanged."""
     row = free_name(docs, "_row_number")
-    number = F.monotonically_increasing_id()
+    number = row_numbers(docs)
     marked = stored(mark_copies(docs, id_col, text_col, {row: number}).select(row, "kept"), "marked")
     dropped = stored(marked.filter("NOT kept").select(row), "copies")
     return docs.withColumn(row, number).join(dropped, row, "left_anti").drop(row)

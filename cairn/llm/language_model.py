@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import documents, share_package, stored, text_or_empty
+from cairn.llm.common import documents, row_numbers, share_package, stored, text_or_empty
 from cairn.llm.shingles import word_hashes
 
 ORDER = 4
@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     share_package(spark)
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+    rows = docs.select(row_numbers(docs).alias("_row"), F.col(id_col).alias("_id"),
                        (~is_held_out(id_col)).alias("_learn"), text_or_empty(text_col).alias("_text"))
     counts = stored(rows.select("_text", "_learn").mapInArrow(_count, "key long, n long")
                         .groupBy("key").agg(F.sum("n").alias("n")), "counts")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import SPACE, documents, free_name, salted_left_join, stored, text_or_empty, words
+from cairn.llm.common import SPACE, documents, free_name, row_numbers, salted_left_join, stored, text_or_empty, words
 
 #: A line is boilerplate in more than this many texts of a host, however many the host has.
 MIN_TEXTS = 20
@@ -61,7 +61,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame, text_col: str, host_col: str) -> DataFrame:
     """One row per line with a word: document row, host, place, hash of the normal form, words."""
     # Numbers given in the select that explodes would count lines.
-    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), text_or_empty(text_col).alias("_text"),
+    numbered = docs.select(row_numbers(docs).alias("_row"), text_or_empty(text_col).alias("_text"),
                            F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("_host"))
     rows = numbered.select("_row", "_host", F.xxhash64("_text").alias("_text_hash"),
                            F.posexplode(F.split("_text", "\n", -1)).alias("_at", "_line"))
@@ -96,7 +96,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     """
     removed = (frequent_lines(docs, text_col, host_col, **limits).groupBy("_row")
                .agg(F.sum("_words").alias("_gone"), F.collect_list("_at").alias("removed_lines")))
-    base = text_statistics(docs.select(F.monotonically_increasing_id().alias("_row"),
+    base = text_statistics(docs.select(row_numbers(docs).alias("_row"),
                                        F.col(id_col).alias("_id"), F.col(text_col).alias("_text")))
     out = base.join(removed, "_row", "left")
     left = F.col("n_words") - F.coalesce("_gone", F.lit(0))
@@ -113,7 +113,7 @@ def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     row, gone = free_name(docs, "_row_number"), free_name(docs, "_removed")
     verdicts = judge(docs, id_col, text_col, host_col, number=row, **limits)
     verdicts = stored(verdicts.select(row, F.col("removed_lines").alias(gone), "kept"), "verdicts")
-    out = (docs.withColumn(row, F.monotonically_increasing_id())
+    out = (docs.withColumn(row, row_numbers(docs))
                .join(verdicts.filter("kept").select(row, gone), row))
     rest = F.filter(F.split(F.col(text_col), "\n", -1), lambda x, i: ~F.array_contains(gone, i))
     return out.withColumn(text_col, F.array_join(rest, "\n")).select(*docs.columns)

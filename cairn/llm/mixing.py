@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.llm.common import documents, free_name, stored, words
+from cairn.llm.common import documents, free_name, row_numbers, stored, words
 
 #: Rows of a leaf that are put in order together.
 SLICE_ROWS = 10_000
@@ -86,7 +86,7 @@ def mix(docs: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str =
     """
     level = {"domain": domain, "lang": F.col(lang_col), "source": F.col(source_col)}
     rows = stored(docs.select(
-        F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+        row_numbers(docs).alias("_row"), F.col(id_col).alias("_id"),
         *[F.coalesce(c.cast("string"), F.lit("")).alias(k) for k, c in level.items()],
         F.size(words(F.col(text_col))).cast("long").alias("n_tokens")), "token-counts")
     leaves = rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
@@ -131,7 +131,7 @@ def mixed(docs: DataFrame, domain: Column, **options) -> DataFrame:
     plan = mix(docs, domain, number=row, **options)
     taken = F.col("epochs") + F.when(F.col("last_tokens") > 0, 1).otherwise(0)
     plan = stored(plan.select(row, taken.cast("int").alias(times)).filter(F.col(times) > 0), "mix")
-    out = docs.withColumn(row, F.monotonically_increasing_id()).join(plan, row)
+    out = docs.withColumn(row, row_numbers(docs)).join(plan, row)
     return out.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.llm.common import (documents, free_name, rows_once, salted_left_join, share_package, stored,
+from cairn.llm.common import (documents, free_name, row_numbers, rows_once, salted_left_join, share_package, stored,
                               text_or_empty)
 from cairn.llm.components import connected_components
 from cairn.llm.shingles import mix, shingles
@@ -234,7 +234,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                               pa.array(same, pa.int64()), pa.array(sample, kind)],
                                              ["doc", "_id", "n", "same", "sample"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).cast("long").alias("_id"),
+    rows = docs.select(row_numbers(docs).alias("doc"), F.col(id_col).cast("long").alias("_id"),
                        text_or_empty(text_col).alias("_text"))
     sets = stored(rows.mapInArrow(
         measure, "doc long, _id long, n long, same long, sample array<struct<kind:int,key:long>>"), "sets")
@@ -305,7 +305,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     copies = found.filter(F.col("n_shingles") > 0)
     first = copies.groupBy("component_id").agg(F.min(F.struct(id_col, row))[row].alias(row))
     dropped = stored(copies.select(row).join(first, row, "left_anti"), "near-copies")
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(dropped, row, "left_anti").drop(row)
+    return docs.withColumn(row, row_numbers(docs)).join(dropped, row, "left_anti").drop(row)
 
 
 def near_copies_table(spark: SparkSession, data_dir: str) -> DataFrame:

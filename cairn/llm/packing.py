@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cairn.llm import tokens
-from cairn.llm.common import documents, share_package, stored, text_or_empty
+from cairn.llm.common import documents, row_numbers, share_package, stored, text_or_empty
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -126,7 +126,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str = "
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else
                                              [pa.array([], pa.int64())] * len(names), names)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("_id"), F.monotonically_increasing_id().alias("_row"),
+    rows = docs.select(F.col(id_col).cast("long").alias("_id"), row_numbers(docs).alias("_row"),
                        text_or_empty(text_col).alias("_text"))
     return rows.mapInArrow(cut, PIECES)
 

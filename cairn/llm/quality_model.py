@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import documents, free_name, share_package, stored, text_or_empty
+from cairn.llm.common import documents, free_name, row_numbers, share_package, stored, text_or_empty
 from cairn.session import read_table
 
 TO_POOLED = 0.2
@@ -133,7 +133,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["_id"], pa.array(found, pa.list_(pa.float64()))],
                                              ["_row", "_id", "_x"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).cast("long").alias("_id"),
+    rows = docs.select(row_numbers(docs).alias("_row"), F.col(id_col).cast("long").alias("_id"),
                        text_or_empty(text_col).alias("_text"))
     measured = stored(rows.mapInArrow(measure, "_row long, _id long, _x array<double>"), "statistics")
     labels = labels.select(F.col(id_col).cast("long").alias("_id"), F.col("quality").cast("int").alias("_label"))
@@ -155,7 +155,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, **columns: str) -> DataFrame:
     """The documents that the model predicts to be good; columns unchanged."""
     row = free_name(docs, "_row_number")
     bad = score_quality(docs, labels, number=row, **columns).filter("predicted = 0")
-    return (docs.withColumn(row, F.monotonically_increasing_id())
+    return (docs.withColumn(row, row_numbers(docs))
                 .join(stored(bad.select(row), "rejected"), row, "left_anti").drop(row))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import documents, rows_once, share_package, stored, text_or_empty
+from cairn.llm.common import documents, row_numbers, rows_once, share_package, stored, text_or_empty
 from cairn.llm.exact_copies import mark_copies
 from cairn.llm.repeats import Prints, anchors
 
@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     share_package(spark)
-    number = F.monotonically_increasing_id()
+    number = row_numbers(docs)
     keys = stored(mark_copies(docs, id_col, text_col, {
         "_row": number, "n_bytes": F.octet_length(text_or_empty(text_col)).cast("long")}), "copies")
     rows = docs.select(number.alias("_row"), text_or_empty(text_col).alias("_text"))
@@ -190,6 +190,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def repeats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the removal takes from every row of the documents table, with the SHA-256 of what it leaves."""
     docs = documents(spark, data_dir)
-    whole = docs.select(F.monotonically_increasing_id().alias("_row"), F.sha2(text_or_empty(), 256).alias("_whole"))
+    whole = docs.select(row_numbers(docs).alias("_row"), F.sha2(text_or_empty(), 256).alias("_whole"))
     return (remove_repeats(docs).withColumn("_part", F.sha2("kept", 256)).drop("kept").join(whole, "_row")
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce("_part", "_whole").alias("kept_sha256")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.llm.common import documents, rows_once, salted_left_join, stored, text_or_empty
+from cairn.llm.common import documents, row_numbers, rows_once, salted_left_join, stored, text_or_empty
 from cairn.session import checkpoint_root
 
 
@@ -78,7 +78,7 @@ def scan(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "
     counts as the empty text.  ``docs`` should be read from files.
     """
     spark, rules_version = docs.sparkSession, version(rules)
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+    rows = docs.select(row_numbers(docs).alias("_row"), F.col(id_col).alias("_id"),
                        text_or_empty(text_col).alias("_text")).withColumn("blob", F.sha2("_text", 256))
     keys = stored(rows.select("_row", "_id", "blob"), "blobs")
     new = keys.groupBy("blob").agg(F.max("_row").alias("_row"))

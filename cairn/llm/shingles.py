@@ -41,7 +41,9 @@ def shingles(text: str, size: int = SHINGLE) -> np.ndarray:
     if not len(words):
         return words
     size = min(size, len(words))
-    found = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        found = mix(found + words[i:len(words) - size + 1 + i])
-    return np.unique(found)
+    end = len(words) - size + 1
+    found = words[:end].copy()
+    for i in range(1, size):
+        found *= _ODD
+        found += words[i:end + i]
+    return np.unique(mix(found))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import tokens
-from cairn.llm.common import documents, rows_once, share_package, stored, text_or_empty
+from cairn.llm.common import documents, row_numbers, rows_once, share_package, stored, text_or_empty
 from cairn.session import checkpoint_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str | None = None, id_c
     share_package(spark)
     spec = spark.sparkContext.broadcast(tokens.read_spec(tokenizer, TOKENIZER))
     name = tokens.digest(spec.value)
-    rows = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+    rows = docs.select(row_numbers(docs).alias("_row"), F.col(id_col).alias("_id"),
                        text_or_empty(text_col).alias("_text")).withColumn("digest", F.sha2("_text", 256))
     keys = stored(rows.select("_row", "_id", "digest", F.octet_length("_text").cast("long").alias("n_bytes")), "digests")
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.llm import exact_copies, near_copies, repeated_passages
+from cairn.llm.common import row_numbers
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -95,3 +96,15 @@ def test_no_rows_and_null_rows(hollow):
         assert exact_copies.mark_copies(table).count() == n
         assert near_copies.near_copies(table).filter(F.col("n_shingles") == 0).count() == n
         assert repeated_passages.remove_repeats(table).filter("n_removed = 0").count() == n
+
+
+def test_rows_keep_their_numbers_when_cores_change(spark, docs):
+    splits = "spark.sql.files.minPartitionNum"
+    numbered = docs.select("doc_id", row_numbers(docs).alias("n"))
+    assert spark.conf.get(splits) == str(spark.sparkContext.defaultParallelism)
+    first = sorted(numbered.collect())
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "31")  # as if more executors had come
+    try:
+        assert sorted(docs.select("doc_id", row_numbers(docs).alias("n")).collect()) == first
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")

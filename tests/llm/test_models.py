@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cairn.llm import language_model, packing, quality_model, token_counts
+from cairn.llm.tokens import ChunkEncoder
 from tests.llm.conftest import article
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -32,6 +33,17 @@ def test_token_counts_come_from_the_cache(docs, rows, spark, scratch):
         assert spark.read.parquet(cache).count() == len({row[1] or "" for row in rows})
 
 
+@needs_tokenizers
+def test_letters_that_change_in_lower_case():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)) as file:
+        spec = file.read()
+    tokenizer, encoder, rng = Tokenizer.from_str(spec), ChunkEncoder(spec), random.Random(7)
+    for _ in range(3000):
+        text = "".join(rng.choice("aİiIıßẞΣσςǅÅK 1.É") for _ in range(rng.randrange(1, 14)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want, text
+
+
 @needs_tokenizers
 def test_packing_round_trip(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))

@@ -41,6 +41,8 @@ PERCENT = 80
 SAMPLED_KEYS = 64
 #: Shingles to a part of a group, and sets to a part; sets are compared in blocks of at most two parts.
 PART_SHINGLES, PART_SETS = 1 << 19, 512
+#: Keys that a task holds before it writes them.
+POSTED = 1 << 19
 SINGLE, PAIR = 0, 1
 
 
@@ -64,6 +66,10 @@ def posted(found: np.ndarray, kind: int) -> np.ndarray:
     return pairs[:n - 1 - max(0, -(-3 * n // 5) - 1) + _fifth(n)]
 
 
+def _sampled(keys: np.ndarray) -> list[int]:
+    return keys[keys % np.uint64(SAMPLED_KEYS) == 0].view(np.int64).tolist()
+
+
 def _boundary(sets: DataFrame) -> float:
     """The size up to which sets post pairs: the least rows posted and list entries scanned."""
     keys = sets.select("n", F.explode("sample").alias("k")).select("n", "k.kind", "k.key")
@@ -224,8 +230,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             out = []
             for text in batch["_text"]:
                 found = shingles(text.as_py())
-                sample = [{"kind": kind, "key": int(k)} for kind in (SINGLE, PAIR)
-                          for k in posted(found, kind).view(np.int64) if k % SAMPLED_KEYS == 0]
+                sample = [{"kind": kind, "key": k} for kind in (SINGLE, PAIR) for k in _sampled(posted(found, kind))]
                 same = int(mix(found + np.uint64(len(found))).sum().view(np.int64)) if len(found) else None
                 out.append((len(found), same, sample))
             n, same, sample = zip(*out) if out else ((), (), ())
@@ -244,8 +249,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          .agg(F.min("doc").alias("doc"), F.min("_id").alias("least_id")), "set-classes")
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owners, waiting = [], [], 0
+
+        def written() -> pa.RecordBatch:
+            columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners), pa.int64())]
+            keys.clear()
+            owners.clear()
+            return pa.RecordBatch.from_arrays(columns, ["key", "doc"])
+
         for batch in batches:
-            keys, owners = [], []
             for doc, text in zip(batch["doc"].to_pylist(), batch["_text"]):
                 found = shingles(text.as_py())
                 # A set near the boundary may be similar to one beyond it, and posts both kinds.
@@ -253,9 +265,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     if used:
                         keys.append(posted(found, kind) * np.uint64(2) + np.uint64(kind))
                         owners.append(np.full(len(keys[-1]), doc))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
-                                                  pa.array(np.concatenate(owners), pa.int64())], ["key", "doc"])
+                        waiting += len(keys[-1])
+                if waiting > POSTED:
+                    yield written()
+                    waiting = 0
+        if keys:
+            yield written()
 
     chosen = rows_once(rows.withColumnRenamed("doc", "_row"), classes.filter("n >= 4").select(F.col("doc").alias("_row")))
     postings = chosen.withColumnRenamed("_row", "doc").mapInArrow(post, "key long, doc long")
@@ -270,8 +285,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text.as_py()).tobytes() for text in batch["_text"]]
-            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(found, pa.binary())], ["doc", "found"])
+            for at in range(0, batch.num_rows, PART_SETS):
+                part = batch.slice(at, PART_SETS)
+                found = [shingles(text.as_py()).tobytes() for text in part["_text"]]
+                yield pa.RecordBatch.from_arrays([part["_row"], pa.array(found, pa.binary())], ["doc", "found"])
 
     def compared(blocks: DataFrame) -> DataFrame:
         blocks = stored(blocks, "blocks")

@@ -6,8 +6,8 @@ import numpy as np
 import xxhash
 
 SHINGLE = 5
-#: Words to remember; then a worker starts afresh.  About 80 MB.
-REMEMBERED = 500_000
+#: Words to remember; then a worker starts afresh.  About 40 MB.
+REMEMBERED = 250_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.session import checkpoint_root, read_table, stored
 
-__all__ = ["SPACE", "checkpointed", "documents", "free_name", "row_numbers", "rows_once", "salted_left_join",
+__all__ = ["SPACE", "checkpointed", "documents", "free_name", "keep_only", "row_numbers", "rows_once", "salted_left_join",
            "share_package", "stored", "text_or_empty", "words"]
 
 #: Words are maximal runs of anything but the six ASCII white-space characters.
@@ -46,6 +47,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+_KEPT: dict[str, Callable[[], object]] = {}
+
+
+def keep_only(name: str, free: Callable[[], object]) -> None:
+    """Says what a Python worker keeps in memory between its tasks, and frees what earlier jobs kept there."""
+    for other in [k for k in _KEPT if k != name]:
+        _KEPT.pop(other)()
+    _KEPT[name] = free
+
+
 def row_numbers(docs: DataFrame) -> Column:
     """A number for each row of ``docs``, the same whenever its files are read again in this session.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from cairn.llm.common import keep_only
+
 SHINGLE = 5
 #: Words to remember; then a worker starts afresh.  About 40 MB.
 REMEMBERED = 250_000
@@ -31,6 +33,8 @@ def word_hashes(text: str) -> np.ndarray:
     """A hash per word.  A-Z count as a-z; white space is the six ASCII characters, as in ``bytes.split``."""
     if len(_HASHES) > REMEMBERED:
         _HASHES.clear()
+    if not _HASHES:
+        keep_only("words", _HASHES.clear)
     words = text.encode("utf-8", "replace").lower().split()
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 

@@ -19,6 +19,8 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from cairn.llm.common import keep_only
+
 #: Chunks to remember; then a worker starts afresh.  About 300 MB.
 REMEMBERED = 1_500_000
 # Splitting before a space is right unless that space lies inside a run of white space or ends the text in one.
@@ -104,7 +106,12 @@ def digest(spec: str) -> str:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(spec: str) -> ChunkEncoder:
-    """One encoder per Python worker, which outlives a task."""
+def _encoder(spec: str) -> ChunkEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkEncoder(spec)
+
+
+def encoder(spec: str) -> ChunkEncoder:
+    """One encoder per Python worker, which outlives a task."""
+    keep_only("encoder", _encoder.cache_clear)
+    return _encoder(spec)

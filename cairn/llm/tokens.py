@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 
 from cairn.llm.common import keep_only
 
-#: Chunks to remember; then a worker starts afresh.  About 300 MB.
-REMEMBERED = 1_500_000
+#: Chunks to remember; then a worker starts afresh.  About 200 MB.
+REMEMBERED = 1_000_000
 # Splitting before a space is right unless that space lies inside a run of white space or ends the text in one.
 _UNSPLITTABLE = re.compile(r"\s \s|\s \Z")
 # Tokens never span a letter or digit and one of these.

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.hashing import stable_bucket
@@ -89,8 +89,8 @@ WHERE fare_amount >= 2.5 AND fare_amount < 200 AND passenger_count > 0
 """
 
 
-def trip_features_frame(trips: DataFrame) -> DataFrame:
-    """Validity filter and fare-model features of completed trips."""
+def trip_features_frame(trips: DataFrame, *more: Column) -> DataFrame:
+    """Validity filter and fare-model features of completed trips, with ``more`` columns if asked for."""
     dlat = F.col("dropoff_latitude") - F.col("pickup_latitude")
     dlon = F.col("dropoff_longitude") - F.col("pickup_longitude")
     euclid = F.sqrt(dlat * dlat + dlon * dlon)
@@ -106,7 +106,7 @@ def trip_features_frame(trips: DataFrame) -> DataFrame:
     return trips.filter(ok).select(
         "ride_id", F.col("fare_amount").alias("total_fare"), dayhour.cast("int").alias("dayhour"),
         "pickup_latitude", "pickup_longitude", dlat.alias("dlat"), dlon.alias("dlon"),
-        euclid.alias("euclidean"), "passenger_count")
+        euclid.alias("euclidean"), "passenger_count", *more)
 
 
 def taxi_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,19 +115,19 @@ def taxi_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- fare model
 def taxi_fare_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fare regression (a random forest) on trip features; saved, reloaded and scored on the
+    """Fare regression on trip features and duration; saved, reloaded and scored on the
     held-out 20% of rides."""
     model_path = model_path or output_path(spark, "taxi_fare_model", uuid.uuid4().hex)
-    feats = trip_features_frame(trips_frame(_points(spark, data_dir)))
+    duration = F.unix_micros(F.col("dropoff_datetime").cast("timestamp")) - F.unix_micros(F.col("pickup_datetime").cast("timestamp"))
+    feats = trip_features_frame(trips_frame(_points(spark, data_dir)), (duration / 1e6).alias("duration"))
     feats = feats.withColumn("_split", F.when(stable_bucket(10, "ride_id") < 8, "train").otherwise("eval"))
     feats = feats.withColumn("passenger_count", F.col("passenger_count").cast("double")).persist()
-    # A forest of shallow trees splits the day-hour code into its own ranges, where a
-    # one-hot of its 168 values would spread thin trip counts over as many coefficients;
-    # leaves of at least 10 trips keep it from fitting noise in small samples.
-    stages = [VectorAssembler(inputCols=["dayhour", "pickup_latitude", "pickup_longitude", "dlat", "dlon",
-                                         "euclidean", "passenger_count"], outputCol="features"),
-              RandomForestRegressor(featuresCol="features", labelCol="total_fare", numTrees=100, maxDepth=3,
-                                    minInstancesPerNode=10, seed=1)]
+    # The day-hour code is a category of up to 168 values; the penalty leaves out those that tell nothing.
+    stages = [StringIndexer(inputCol="dayhour", outputCol="_index", handleInvalid="keep"),
+              OneHotEncoder(inputCol="_index", outputCol="_dayhour", handleInvalid="keep"),
+              VectorAssembler(inputCols=["_dayhour", "pickup_latitude", "pickup_longitude", "dlat", "dlon",
+                                         "euclidean", "passenger_count", "duration"], outputCol="features"),
+              LinearRegression(featuresCol="features", labelCol="total_fare", regParam=0.2, elasticNetParam=1.0)]
     train = feats.filter(F.col("_split") == "train")
     model = ml.save_and_reload(ml.fit_pipeline(train, stages), model_path)
     parts = []

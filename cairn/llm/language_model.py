@@ -26,7 +26,7 @@ from cairn.llm.shingles import word_hashes
 
 ORDER = 4
 COMMON = 1 << 20
-#: Keys that are tallied together, to bound a task's memory.
+#: Bytes of text that are tallied together, to bound a task's memory.
 TALLIED = 2_000_000
 
 
@@ -50,24 +50,43 @@ def word_keys(text: str) -> np.ndarray:
     return (word_hashes(text) | np.uint64(1)).view(np.int64)
 
 
-def _tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    unique, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return unique, np.bincount(inverse, np.concatenate(counts), len(unique)).astype(np.int64)
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted list of keys with their sums, from lists that are each sorted."""
+    key, n = np.concatenate(keys), np.concatenate(counts)
+    if not len(key):
+        return key, n
+    order = np.argsort(key, kind="stable")  # takes sorted runs as they are
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return key[first], np.add.reduceat(n, first)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys of all texts with how often training texts have them."""
     for batch in batches:
-        keys, counts, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+
+        def tally() -> None:
+            nonlocal keys, counts
+            for learn, found in waiting.items():
+                if found:
+                    key, n = np.unique(np.concatenate(found), return_counts=True)
+                    keys.append(key)
+                    counts.append(n * int(learn))
+                    found.clear()
+            keys, counts = ([x] for x in _merged(keys, counts))
+
+        size = 0
         for text, learn in zip(batch["_text"], batch["_learn"].to_pylist()):
-            for found in (string_keys(text.as_py()), word_keys(text.as_py())):
-                keys.append(found)
-                counts.append(np.full(len(found), int(learn)))
-                waiting += len(found)
-            if waiting > TALLIED:
-                keys, counts = ([x] for x in _tally(keys, counts))
-                waiting = 0
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _tally(keys, counts)], ["key", "n"])
+            text = text.as_py()
+            waiting[learn] += string_keys(text), word_keys(text)
+            size += len(waiting[learn][-2])
+            if size > TALLIED:
+                tally()
+                size = 0
+        tally()
+        yield pa.RecordBatch.from_arrays([pa.array(keys[0]), pa.array(counts[0])], ["key", "n"])
 
 
 def prices(levels: list[np.ndarray]) -> np.ndarray:
@@ -172,16 +191,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             sums, rare = [], []
             for row, text in zip(batch["_row"].to_pylist(), batch["_text"]):
                 sums.append([row, 0, 0, 0, 0, 0.0, 0.0])
-                for word, found in enumerate((string_keys(text.as_py()), word_keys(text.as_py()))):
-                    at = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
-                    hit = keys[at] == found if len(keys) else np.zeros(len(found), bool)
-                    at = at[hit]
-                    sums[-1][6 - word] = float(value[at].sum())
+                text = text.as_py()
+                for word, found in enumerate((string_keys(text), word_keys(text))):
+                    # In order, so that neighbours are looked up in the same part of the table.
+                    unique, n = np.unique(found, return_counts=True)
+                    at = np.minimum(np.searchsorted(keys, unique), max(0, len(keys) - 1))
+                    hit = keys[at] == unique if len(keys) else np.zeros(len(unique), bool)
+                    at, often = at[hit], n[hit]
+                    sums[-1][6 - word] = float((value[at] * often).sum())
                     if word:
-                        sums[-1][3:5] = len(found), int((times[at] > 0).sum())
-                    other, n = np.unique(found[~hit], return_counts=True)
-                    if len(other):
-                        rare.append((np.full(len(other), row), other, n))
+                        sums[-1][3:5] = len(found), int(often[times[at] > 0].sum())
+                    if len(at) < len(unique):
+                        rare.append((np.full(len(unique) - len(at), row), unique[~hit], n[~hit]))
             if sums:
                 own = [np.array(c) for c in zip(*sums)]
                 far = [np.concatenate(c) for c in zip(*rare)] if rare else [np.zeros(0, np.int64)] * 3

@@ -1,10 +1,9 @@
 """Exact duplicates by progressive refinement: length, then a prefix, then the whole text.
 
-A text is hashed in full only if another text has the same length and the same
-first characters.  Each of the two cheap levels maps its key to one of
-``SLOTS`` slots and counts rows per slot, so the list of shared slots that is
-broadcast never has more than ``SLOTS`` rows.  Two different keys in one slot
-only mean that a text is hashed without need.
+Rows are first grouped by the length of their text, then by length and the hash
+of its first characters.  Only the texts of groups that still have more than one
+row are read again and hashed in full.  What moves between tasks are row
+numbers, lengths and hashes, never texts.
 """
 
 from __future__ import annotations
@@ -12,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.common import documents, free_name, row_numbers, salted_left_join, stored, text_or_empty
+from cairn.llm.common import documents, free_name, row_numbers, rows_once, salted_left_join, stored, text_or_empty
 
-SLOTS = 1 << 18
 PREFIX_CHARS = 64
 
 
-def _shared_slots(rows: DataFrame, slot: Column, name: str) -> DataFrame:
-    """The slots that hold more than one row, at most ``SLOTS`` of them."""
-    counts = rows.groupBy(slot.alias(name)).agg(F.count(F.lit(1)).alias("n"))
-    return F.broadcast(counts.filter("n > 1").select(name, F.lit(True).alias(f"{name}_shared")))
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` another row has too; the rows of one key are dealt over several tasks."""
+    several = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    several = several.select(F.struct(*keys).alias("_group"), "_rows")
+    found = salted_left_join(rows.withColumn("_group", F.struct(*keys)), several, "_group", F.col("_row"))
+    return found.filter(F.col("_rows").isNotNull()).select(*rows.columns)
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -34,19 +34,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     read from files, whose order numbers the rows.
     """
     text = F.col("_text")
-    rows = docs.select(F.col(id_col).alias("_id"), text_or_empty(text_col).alias("_text"),
-                       *[c.alias(k) for k, c in (keep or {}).items()])
-    rows = rows.withColumn("_row", row_numbers(docs))
-    by_length = F.pmod(F.xxhash64(F.octet_length(text)), F.lit(SLOTS))
-    rows = rows.withColumn("_s1", by_length).join(_shared_slots(rows, by_length, "_s1"), "_s1", "left")
-    by_prefix = F.when(F.col("_s1_shared"), F.pmod(
-        F.xxhash64(F.octet_length(text), F.substring(text, 1, PREFIX_CHARS)), F.lit(SLOTS)))
-    shared = _shared_slots(rows.filter("_s1_shared"), by_prefix, "_s2")
-    rows = rows.withColumn("_s2", by_prefix).join(shared, "_s2", "left")
+    texts = docs.select(row_numbers(docs).alias("_row"), text_or_empty(text_col).alias("_text"))
+    sizes = stored(texts.select("_row", F.octet_length(text).alias("_length"),
+                                F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("_prefix")), "lengths")
+    alike = _shared(_shared(sizes, "_length"), "_length", "_prefix")
+    hashed = stored(rows_once(texts, alike).select("_row", F.sha2(text, 256).alias("_hash")), "hashes")
+    rows = docs.select(F.col(id_col).alias("_id"), *[c.alias(k) for k, c in (keep or {}).items()])
+    rows = rows.withColumn("_row", row_numbers(docs)).join(hashed, "_row", "left")
     # A row that no other resembles gets a key of its own, which also spreads such rows over all tasks.
-    rows = rows.withColumn("_key", F.when(F.col("_s2_shared"), F.sha2(text, 256))
-                                    .otherwise(F.col("_row").cast("string"))).drop("_text")
-    groups = (rows.filter("_s2_shared").groupBy("_key")
+    rows = rows.withColumn("_key", F.coalesce("_hash", F.col("_row").cast("string")))
+    groups = (rows.filter(F.col("_hash").isNotNull()).groupBy("_key")
                   .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct("_id", "_row")).alias("_best"))
                   .filter("_n > 1"))
     out = salted_left_join(rows, groups, "_key", F.col("_row"))

@@ -32,3 +32,17 @@ def local_to_utc(day: Column, hhmm: Column, zone: Column) -> Column:
 def add_day_if_before(ts: Column, ref: Column) -> Column:
     """``ts`` plus 24 hours when it is earlier than ``ref`` (an overnight arrival)."""
     return F.when(ts < ref, ts + F.expr("INTERVAL 24 HOURS")).otherwise(ts)
+
+
+def us_holidays(year: Column) -> Column:
+    """The public holidays of a year in the United States, on their own dates, as an array."""
+    def weekday(month: int, name: str, week: int) -> Column:
+        return F.date_add(F.next_day(F.date_sub(F.make_date(year, F.lit(month), F.lit(1)), 1), name), 7 * (week - 1))
+
+    def day(month: int, number: int) -> Column:
+        return F.make_date(year, F.lit(month), F.lit(number))
+
+    return F.array_compact(F.array(
+        day(1, 1), weekday(1, "Mon", 3), weekday(2, "Mon", 3), F.next_day(day(5, 24), "Mon"),
+        F.when(year >= 2021, day(6, 19)), day(7, 4), weekday(9, "Mon", 1), weekday(10, "Mon", 2), day(11, 11),
+        weekday(11, "Thu", 4), day(12, 25)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cairn.functions.timefn import us_holidays
 from cairn.operators.window import rolling_stats
 from cairn.session import read_table
 from cairn.sources import tables
@@ -393,6 +394,19 @@ def case_lag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- holidays
+HOLIDAY_FEATURES_SQL = "WITH x AS (" + ROLLING_EXAMPLES_SQL + """),
+d AS (SELECT DISTINCT label_date, label_date + CAST(i AS INTEGER) AS day FROM x, range(7) r(i)),
+p AS (SELECT label_date, month(day) AS m, day(day) AS n, dayofweek(day) AS w, year(day) AS y FROM d),
+h AS (SELECT label_date, COUNT(*) AS n_holidays FROM p
+      WHERE (m, n) IN ((1, 1), (7, 4), (11, 11), (12, 25)) OR (m = 6 AND n = 19 AND y >= 2021)
+         OR (w = 1 AND ((m IN (1, 2) AND n BETWEEN 15 AND 21) OR (m = 5 AND n >= 25) OR (m = 9 AND n <= 7)
+                        OR (m = 10 AND n BETWEEN 8 AND 14)))
+         OR (w = 4 AND m = 11 AND n BETWEEN 22 AND 28)
+      GROUP BY 1)
+SELECT x.*, COALESCE(n_holidays, 0) AS n_holidays FROM x LEFT JOIN h USING (label_date)
+"""
+
+
 def with_holidays(examples: DataFrame, date_col: str, holidays: DataFrame, horizon_days: int = 7,
                   holiday_col: str = "holiday") -> DataFrame:
     """Adds ``n_holidays``: holidays falling in [date, date + horizon).
@@ -405,4 +419,18 @@ def with_holidays(examples: DataFrame, date_col: str, holidays: DataFrame, horiz
         date_col, F.explode(F.sequence(F.col(date_col), F.date_add(date_col, horizon_days - 1))).alias("_d"))
     hol = holidays.select(F.col(holiday_col).alias("_d")).distinct()
     counts = days.join(hol, "_d").groupBy(date_col).agg(F.count(F.lit(1)).alias("n_holidays"))
-    return examples.join(counts, date_col, "left").fillna(0, ["n_holidays"])
+    return (examples.join(counts, date_col, "left").fillna(0, ["n_holidays"])
+                    .select(*examples.columns, "n_holidays"))
+
+
+def holiday_calendar(examples: DataFrame, date_col: str, horizon_days: int = 7) -> DataFrame:
+    """``holiday``: the public holidays of every year that the examples or their horizons touch."""
+    last = F.date_add(date_col, horizon_days - 1)
+    years = examples.select(F.explode(F.sequence(F.year(date_col), F.year(last))).alias("year")).distinct()
+    return years.select(F.explode(us_holidays(F.col("year"))).alias("holiday"))
+
+
+def case_holiday_features(spark: SparkSession, data_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Forecasting examples with the number of public holidays in the days from their label on."""
+    examples = rolling_examples_frame(series(_counts(spark, data_dir)))
+    return with_holidays(examples, "label_date", holiday_calendar(examples, "label_date", horizon_days), horizon_days)

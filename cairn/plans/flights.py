@@ -156,9 +156,14 @@ FROM (SELECT DISTINCT fl_date FROM flight_records WHERE fl_date IS NOT NULL)
 """
 
 
+def on_train_day(share: int = 70) -> Column:
+    """Whether a flight's date is a training day; the date alone decides, so no flight has to move for it."""
+    return F.col("fl_date").isNotNull() & (stable_bucket(100, "fl_date") < share)
+
+
 def train_days_frame(records: DataFrame, share: int = 70) -> DataFrame:
     days = records.select("fl_date").filter(F.col("fl_date").isNotNull()).distinct()
-    return days.withColumn("is_train_day", stable_bucket(100, "fl_date") < share)
+    return days.withColumn("is_train_day", on_train_day(share))
 
 
 def flight_train_days(spark: SparkSession, data_dir: str, table: str = "flight_train_days") -> DataFrame:
@@ -182,14 +187,13 @@ FROM k LEFT JOIN m USING (origin, local_hour)
 """
 
 
-def delay_features_frame(corrected: DataFrame, days: DataFrame) -> DataFrame:
+def delay_features_frame(corrected: DataFrame) -> DataFrame:
     usable = corrected.filter(
         ~F.coalesce(F.col("cancelled") == "1.00", F.lit(False))
         & ~F.coalesce(F.col("diverted") == "1.00", F.lit(False))
         & F.col("dep_delay").isNotNull() & F.col("taxi_out").isNotNull() & F.col("arr_delay").isNotNull())
     local = F.col("dep_time") + F.make_dt_interval(secs=F.col("dep_airport_tzoffset"))
-    keyed = (usable.join(days, "fl_date", "left")
-                   .withColumn("is_train_day", F.coalesce("is_train_day", F.lit(False)))
+    keyed = (usable.withColumn("is_train_day", on_train_day())
                    .withColumn("local_hour", F.hour(local).cast("int")))
     means = (keyed.filter("is_train_day").groupBy("origin", "local_hour")
                   .agg(F.avg(F.col("dep_delay") + F.col("taxi_out")).alias("avg_dep_delay")))
@@ -202,15 +206,13 @@ def delay_features_frame(corrected: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _records(spark, data_dir)
-    corrected = correct_times(records, _airports(spark, data_dir))
-    return delay_features_frame(corrected, train_days_frame(records))
+    return delay_features_frame(correct_times(_records(spark, data_dir), _airports(spark, data_dir)))
 
 
 def flight_delay_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Training rows with the train-day mean departure delay per origin and local hour."""
     out = out or output_path(spark, "flight_features", uuid.uuid4().hex)
-    feats = delay_features(spark, data_dir)
+    feats = stored(delay_features(spark, data_dir), "delay-features")
     tables.write_files(feats.filter("is_train_day"), f"{out}/train", fmt="csv", header="true")
     tables.write_files(feats.filter(~F.col("is_train_day")), f"{out}/eval", fmt="csv", header="true")
     return feats
@@ -269,11 +271,8 @@ def _bin(col: str, edges: list[int], top: int = 9999) -> Column:
 def flight_bayes_thresholds(spark: SparkSession, data_dir: str, p: float = 0.7,
                             min_flights: int = 10) -> DataFrame:
     """Per distance bin, the smallest departure-delay bin whose on-time share falls below ``p``."""
-    records = _records(spark, data_dir)
-    days = train_days_frame(records).filter("is_train_day").select("fl_date")
-    f = (records.join(days, "fl_date", "left_semi")
-                .filter(F.col("distance").isNotNull() & F.col("dep_delay").isNotNull()
-                        & F.col("arr_delay").isNotNull()))
+    f = _records(spark, data_dir).filter(on_train_day() & F.col("distance").isNotNull()
+                                         & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
     binned = f.select(_bin("distance", DIST_EDGES).alias("distbin"),
                       _bin("dep_delay", DELAY_EDGES).alias("depdelaybin"),
                       (F.col("arr_delay") < 15).cast("double").alias("ontime"))
@@ -342,11 +341,8 @@ FROM f, a GROUP BY split
 
 def flight_delay_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay as a multiple of departure delay fitted on train days; RMSE per split."""
-    records = _records(spark, data_dir)
-    days = train_days_frame(records)
-    f = (records.filter(F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
-                .join(days, "fl_date", "left")
-                .withColumn("split", F.when(F.col("is_train_day"), "train").otherwise("eval")))
+    f = (_records(spark, data_dir).filter(F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
+                                  .withColumn("split", F.when(on_train_day(), "train").otherwise("eval")))
     x, y = F.col("dep_delay"), F.col("arr_delay")
     alpha = f.filter(F.col("split") == "train").agg(F.sum(x * y) / F.sum(x * x)).scalar()
     scored = f.withColumn("alpha", alpha)

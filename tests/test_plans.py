@@ -57,3 +57,9 @@ def test_shard_filter_scans_one_shard(spark, tiny, scratch):
     plan = plan_text(one)
     assert "orders_1997" in plan and "orders_1996" not in plan and "orders_1998" not in plan
     assert one.count() == orders.filter(F.year("o_orderdate") == 1997).count()
+
+
+def test_flights_need_no_join_for_their_split(spark, tiny):
+    from cairn.plans import flights
+
+    assert "Join" not in plan_text(flights.flight_bayes_thresholds(spark, tiny))

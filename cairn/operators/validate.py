@@ -1,8 +1,9 @@
 """Data validation: column statistics, inferred constraints and anomaly checks.
 
 Statistics for all columns come from one wide aggregation turned long with
-``stack``; value domains are collected only for text columns already known
-to have few distinct values, so no unbounded set is ever gathered.
+``stack``, and distinct values are counted column by column.  Value domains are
+collected only for text columns already known to have few distinct values, so
+no unbounded set is ever gathered.
 """
 
 from __future__ import annotations
@@ -19,19 +20,22 @@ PROFILE_COLUMNS = ["column_name", "data_type", "n", "n_null", "n_distinct", "min
 def profile(df: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per column: type, rows, nulls, distinct values, min/max as text, mean of numbers.
 
-    With ``weight`` the row and null counts are sums of that column.
+    With ``weight`` the row and null counts are sums of that column.  Counting
+    the distinct values of several columns at once would group copies of whole
+    rows, one for each column, so each column's are counted by themselves.
     """
     w = F.col(weight).cast("double") if weight else F.lit(1)
-    aggs, parts = [], []
+    aggs, distinct, parts = [], {}, []
     for i, field in enumerate(f for f in df.schema.fields if f.name != weight):
         c = F.col(field.name)
         numeric = isinstance(field.dataType, NumericType)
         aggs += [F.sum(w).alias(f"n{i}"), F.sum(F.when(c.isNull(), w).otherwise(0)).alias(f"z{i}"),
-                 F.count_distinct(c).alias(f"d{i}"),
                  F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}"),
                  (F.avg(c) if numeric else F.lit(None)).cast("double").alias(f"m{i}")]
+        values = df.select(c.alias("v")).filter(F.col("v").isNotNull()).distinct()
+        distinct[f"d{i}"] = values.agg(F.count(F.lit(1))).scalar()
         parts.append(f"'{field.name}', '{field.dataType.simpleString()}', n{i}, z{i}, d{i}, lo{i}, hi{i}, m{i}")
-    wide = df.agg(*aggs)
+    wide = df.agg(*aggs).withColumns(distinct)
     long = wide.selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS ({', '.join(PROFILE_COLUMNS)})")
     cast = "double" if weight else "bigint"
     return long.select("column_name", "data_type", F.col("n").cast(cast).alias("n"),

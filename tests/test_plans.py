@@ -3,6 +3,7 @@ no Cartesian products in the joins."""
 
 from __future__ import annotations
 
+from cairn.operators import validate
 from cairn.plans import code, documents, events, flights, warehouse, weblog
 
 
@@ -63,3 +64,10 @@ def test_flights_need_no_join_for_their_split(spark, tiny):
     from cairn.plans import flights
 
     assert "Join" not in plan_text(flights.flight_bayes_thresholds(spark, tiny))
+
+
+def test_profile_groups_no_copies_of_whole_rows(spark):
+    people = spark.createDataFrame([(1, "a", 0.5), (1, None, 0.5), (2, "b", None)], "id long, name string, x double")
+    stats = validate.profile(people)
+    assert "Expand" not in plan_text(stats)
+    assert {r.column_name: r.n_distinct for r in stats.collect()} == {"id": 2, "name": 2, "x": 1}

@@ -45,7 +45,10 @@ def profile(df: DataFrame, weight: str | None = None) -> DataFrame:
 
 def infer_constraints(df: DataFrame, stats: DataFrame, max_domain: int = 20) -> DataFrame:
     """Types, required columns (no nulls) and value domains of low-cardinality text columns."""
-    rows = stats.select("column_name", "data_type", "n_null", "n_distinct").collect()
+    stats = stats.select("column_name", "data_type", "n_null", "n_distinct")
+    rows = stats.collect()
+    # From here on the statistics, one row per column, are not computed again.
+    stats = df.sparkSession.createDataFrame(rows, stats.schema)
     small_text = [r["column_name"] for r in rows
                   if r["data_type"] == "string" and r["n_distinct"] is not None and r["n_distinct"] <= max_domain]
     domains = None

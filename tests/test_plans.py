@@ -71,3 +71,11 @@ def test_profile_groups_no_copies_of_whole_rows(spark):
     stats = validate.profile(people)
     assert "Expand" not in plan_text(stats)
     assert {r.column_name: r.n_distinct for r in stats.collect()} == {"id": 2, "name": 2, "x": 1}
+
+
+def test_constraints_compute_the_profile_once(spark):
+    people = spark.createDataFrame([(i, None) for i in range(3)], "id long, x double")
+    rules = validate.infer_constraints(people, validate.profile(people))
+    assert "Aggregate" not in plan_text(rules)
+    assert {r.column_name: (r.data_type, r.required) for r in rules.collect()} == {
+        "id": ("bigint", True), "x": ("double", False)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cairn.operators import join, ordered, reshape, udf
 from cairn.operators.aggregate import best_per_key, exponentiality_test
 from cairn.operators.window import consecutive_gaps, global_row_number, prefix_sum
+from cairn.sources import tables
 
 
 def test_project_keep_valid_and_cast(spark):
@@ -302,3 +303,11 @@ def test_scorer_and_sentiment_on_odd_rows(spark):
     scores = {r.sentence_idx: (r.score, r.magnitude) for r in
               sentence_sentiment(turns, "text", ["turn"], default_lexicon(spark)).collect()}
     assert scores == {0: (0.5, 0.5), 1: (0.75, 1.5), 2: (0.0, 0.0)}
+
+
+def test_branches_read_stored_rows(spark):
+    rows = spark.range(100).select("id", F.uuid().alias("mark"))
+    found = tables.fan_out(rows, {"a": lambda df: df, "b": lambda df: df.filter("id < 10")})
+    # Each branch reads files that can be split, with the values of one and the same read.
+    assert found["a"].inputFiles()
+    assert found["b"].join(found["a"], ["id", "mark"]).count() == 10

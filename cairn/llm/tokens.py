@@ -3,13 +3,16 @@
 The library needs about a microsecond a byte.  Words repeat, so their ids are
 remembered: a text is split before its spaces and each distinct chunk encoded
 once per Python worker.  New plain words are encoded together, since a call
-costs as much as a word, and without the punctuation that follows them.
+costs as much as a word, and without the punctuation that follows them.  Where
+the tokenizer's own normalisation makes line ends spaces and capitals small,
+that is done first, so that fewer chunks differ.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import re
 import struct
@@ -29,6 +32,21 @@ _UNSPLITTABLE = re.compile(r"\s \s|\s \Z")
 _ENDINGS = ".,;:!?#*$%&)"
 _MARK = "|"
 _TOGETHER = 1_000
+# Marks that may compose with a letter before them, some only with the small one.
+_COMBINING = re.compile("[\u0300-\u036f]")
+
+
+def _normalizers(spec: str) -> list[dict]:
+    """The steps by which a tokenizer normalises texts."""
+    found = json.loads(spec).get("normalizer") or {}
+    return found["normalizers"] if found.get("type") == "Sequence" else [found]
+
+
+def _small_letters(text: str) -> str:
+    """A-Z as a-z, unless the text has combining marks."""
+    if text.isascii():
+        return text.lower()
+    return text if _COMBINING.search(text) else text.encode("utf-8").lower().decode("utf-8")
 
 
 def _is_plain(word: str) -> bool:
@@ -50,6 +68,11 @@ class ChunkEncoder:
         self._known: dict[str, bytes] = {}
         self._endings: dict[str, bytes] = {"": b""}
         self._mark = self._encode([_MARK])[0]
+        steps = _normalizers(spec)
+        one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+        #: White space has no ids and only parts words, whatever its kind and length.
+        self._only_parts = one_space in steps and not self._encode([" "])[0]
+        self._ignores_case = {"type": "Lowercase"} in steps
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -57,9 +80,13 @@ class ChunkEncoder:
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if _UNSPLITTABLE.search(text) or any(s in text for s in self._special):
+        even = text.replace("\n", " ") if self._only_parts else text
+        if self._ignores_case:
+            even = _small_letters(even)
+        # Neither may a special string be lost nor one arise.
+        if any(s in text or s in even for s in self._special) or not self._only_parts and _UNSPLITTABLE.search(text):
             return self._encode([text])[0]
-        first, *chunks = text.split(" ")
+        first, *chunks = even.split(" ")
         known = self._known
         if len(known) > REMEMBERED:
             known.clear()

@@ -44,6 +44,24 @@ def test_letters_that_change_in_lower_case():
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want, text
 
 
+@needs_tokenizers
+def test_case_and_line_ends_need_no_ids_of_their_own():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)) as file:
+        spec = file.read()
+    tokenizer, encoder, rng = Tokenizer.from_str(spec), ChunkEncoder(spec), random.Random(11)
+    encoder.ids("in the end")
+    known = set(encoder._known)
+    encoder.ids("in The\nEND\n\nthe END")
+    assert set(encoder._known) - known <= {""}
+    # Some letters compose with these marks only when small, others with all.
+    parts = ["J\u030c", "j\u030c", "T\u0308", "E\u0301", "É", "The", "the", "’S", "'S", " ", " ", "\n", "\t", "\x85", "\xa0",
+             "\x1c", "\u3000", "\u0301", ".", "42", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 12)))
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want, text
+
+
 @needs_tokenizers
 def test_packing_round_trip(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))

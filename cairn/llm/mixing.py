@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.llm.common import documents, free_name, row_numbers, stored, words
+from cairn.llm.common import NO_SPACE, documents, row_numbers, stored, text_or_empty, words
 
 #: Rows of a leaf that are put in order together.
 SLICE_ROWS = 10_000
@@ -73,21 +73,24 @@ def budgets(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]], total
     return leaves.join(parents.select(*LEVELS, "budget"), list(LEVELS), "left").fillna({"budget": 0.0})
 
 
-def mix(docs: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        source_col: str = "source", weights: Mapping[str, Mapping[str, float]] | None = None,
-        total: float | None = None, max_epochs: int = 4, seed: int = 7, number: str | None = None) -> DataFrame:
-    """One row per document: id, the three levels, ``n_tokens`` (words), ``epochs`` and ``last_tokens``.
+def _levels(domain: Column, lang_col: str, source_col: str) -> list[Column]:
+    found = zip(LEVELS, (domain, F.col(lang_col), F.col(source_col)))
+    return [F.coalesce(c.cast("string"), F.lit("")).alias(k) for k, c in found]
 
-    ``epochs`` is how often the whole text is taken, ``last_tokens`` how many of
-    its first tokens the last, partial epoch takes besides.  Null levels form a
-    value of their own, ``''``.  Texts without words are never taken.  ``docs``
-    should be read from files, whose order numbers the rows; ``number`` names a
-    column for those numbers.
-    """
-    level = {"domain": domain, "lang": F.col(lang_col), "source": F.col(source_col)}
+
+def _place(seed: int, row: str) -> tuple[Column, Column]:
+    """Where a text stands in the last epoch of its leaf: a slice, and a seeded hash that orders it inside."""
+    place = F.xxhash64(F.lit(seed), F.col("epochs"), F.col(row))
+    share = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
+    return F.least(F.floor(share * F.col("_slices")), F.col("_slices") - 1), place
+
+
+def _planned(docs: DataFrame, domain: Column, id_col: str, text_col: str, lang_col: str, source_col: str,
+             weights: Mapping[str, Mapping[str, float]] | None, total: float | None, max_epochs: int,
+             seed: int) -> tuple[DataFrame, DataFrame]:
+    """The leaves with their ``epochs``, and every row with its place and ``last_tokens``."""
     rows = stored(docs.select(
-        row_numbers(docs).alias("_row"), F.col(id_col).alias("_id"),
-        *[F.coalesce(c.cast("string"), F.lit("")).alias(k) for k, c in level.items()],
+        row_numbers(docs).alias("_row"), F.col(id_col).alias("_id"), *_levels(domain, lang_col, source_col),
         F.size(words(F.col(text_col))).cast("long").alias("n_tokens")), "token-counts")
     leaves = rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
     leaves = budgets(stored(leaves, "leaves"), weights or {}, total, max_epochs)
@@ -97,12 +100,9 @@ def mix(docs: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str =
         F.ceil(F.col("rows") / SLICE_ROWS).alias("_slices"))
     leaves = stored(leaves.withColumn("_part", F.greatest(F.lit(0), F.col("_budget") - F.col("epochs") * F.col("tokens")))
                           .drop("_budget", "tokens"), "budgets")
-    # The order of the last epoch is that of a seeded hash.  Slices of it are summed first, so that only
-    # rows of one slice, not of a leaf, are ordered in one task.
-    place = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("_row"))
-    share = (F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53)))
-    placed = rows.join(leaves, list(LEVELS)).withColumn("_place", place) \
-                 .withColumn("_slice", F.least(F.floor(share * F.col("_slices")), F.col("_slices") - 1))
+    # Slices are summed first, so that only rows of one slice, not of a leaf, are ordered in one task.
+    in_slice, place = _place(seed, "_row")
+    placed = rows.join(leaves, list(LEVELS)).withColumn("_place", place).withColumn("_slice", in_slice)
     keys = [*LEVELS, "_slice"]
     sums = placed.groupBy(*keys).agg(F.sum("n_tokens").alias("_sum"))
     earlier = Window.partitionBy(*LEVELS).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,9 +111,24 @@ def mix(docs: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str =
     out = (placed.withColumn("_until", F.sum("n_tokens").over(inside)).join(stored(sums, "slices"), keys))
     start = F.col("_earlier") + F.col("_until") - F.col("n_tokens")
     last = F.least(F.col("n_tokens"), F.greatest(F.lit(0), F.col("_part") - start))
+    return leaves, out.withColumn("last_tokens", last)
+
+
+def mix(docs: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+        source_col: str = "source", weights: Mapping[str, Mapping[str, float]] | None = None,
+        total: float | None = None, max_epochs: int = 4, seed: int = 7, number: str | None = None) -> DataFrame:
+    """One row per document: id, the three levels, ``n_tokens`` (words), ``epochs`` and ``last_tokens``.
+
+    ``epochs`` is how often the whole text is taken, ``last_tokens`` how many of
+    its first tokens the last, partial epoch takes besides.  Null levels form a
+    value of their own, ``''``.  Texts without words are never taken.  ``docs``
+    should be read from files, whose order numbers the rows; ``number`` names a
+    column for those numbers.
+    """
+    _, out = _planned(docs, domain, id_col, text_col, lang_col, source_col, weights, total, max_epochs, seed)
     return out.select(*([F.col("_row").alias(number)] if number else []), F.col("_id").alias(id_col), *LEVELS,
                       "n_tokens", F.when(F.col("n_tokens") > 0, F.col("epochs")).otherwise(0).alias("epochs"),
-                      last.alias("last_tokens"))
+                      "last_tokens")
 
 
 def text_form(text_col: str = "text") -> Column:
@@ -122,17 +137,29 @@ def text_form(text_col: str = "text") -> Column:
     return F.when(size < 1_000, "note").when(size < 20_000, "article").otherwise("book")
 
 
-def mixed(docs: DataFrame, domain: Column, **options) -> DataFrame:
+def mixed(docs: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+          source_col: str = "source", weights: Mapping[str, Mapping[str, float]] | None = None,
+          total: float | None = None, max_epochs: int = 4, seed: int = 7) -> DataFrame:
     """The documents of the mix, each as often as it is taken; columns unchanged.
 
-    The text at which a leaf's budget ends is taken whole.
+    The text at which a leaf's budget ends is taken whole.  Its place tells for
+    every other text of the leaf whether the last epoch takes it, so texts are
+    joined with the leaves only and stay where they are.
     """
-    row, times = free_name(docs, "_row_number"), free_name(docs, "_times")
-    plan = mix(docs, domain, number=row, **options)
-    taken = F.col("epochs") + F.when(F.col("last_tokens") > 0, 1).otherwise(0)
-    plan = stored(plan.select(row, taken.cast("int").alias(times)).filter(F.col(times) > 0), "mix")
-    out = docs.withColumn(row, row_numbers(docs)).join(plan, row)
-    return out.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    leaves, rows = _planned(docs, domain, id_col, text_col, lang_col, source_col, weights, total, max_epochs, seed)
+    ends = (rows.filter("last_tokens > 0").groupBy(*LEVELS)
+                .agg(F.max(F.struct("_slice", "_place", "_row")).alias("_end")))
+    leaves = stored(leaves.join(ends, list(LEVELS), "left").select(
+        F.struct(*LEVELS).alias("_leaf"), "epochs", "_slices", "_end"), "last-places")
+    # The columns of docs are kept together, so that no other can share their names.
+    found = docs.select(F.struct(*docs.columns).alias("_doc"), row_numbers(docs).alias("_row"),
+                        F.struct(*_levels(domain, lang_col, source_col)).alias("_leaf"),
+                        text_or_empty(text_col).rlike(NO_SPACE).alias("_has_words"))
+    in_slice, place = _place(seed, "_row")
+    here = F.struct(in_slice.alias("_slice"), place.alias("_place"), F.col("_row"))
+    times = F.col("epochs") + F.when(here <= F.col("_end"), 1).otherwise(0)
+    out = found.filter("_has_words").join(leaves, "_leaf").withColumn("_times", times.cast("int")).filter("_times > 0")
+    return out.select("_doc", F.explode(F.sequence(F.lit(1), "_times"))).select("_doc.*")
 
 
 def mixing_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import re
 import uuid
 from collections import Counter
 
+import pytest
+
 from cairn.llm import line_rules, mixing, secret_scan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,6 +86,27 @@ def test_mix_meets_weights(docs, rows):
     assert mixing.mixed(docs, mixing.text_form(), weights=weights).columns == docs.columns
 
 
+@pytest.mark.parametrize("total", [None, 3000, 500])
+def test_mixed_takes_what_the_mix_says(docs, total):
+    options = {"weights": {"lang": {"en": 1.0, "de": 2.0}}, "total": total}
+    want = Counter()
+    for r in mixing.mix(docs, mixing.text_form(), **options).collect():
+        want[r.doc_id] += r.epochs + (r.last_tokens > 0)
+    assert Counter(r.doc_id for r in mixing.mixed(docs, mixing.text_form(), **options).collect()) == +want
+
+
+def test_mixing_leaves_texts_where_they_are(spark, save):
+    many = save([(i, f"made up {i}", "en", "web", "r", "t", "k", "n") for i in range(20_000)])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "30000")  # less than a list of all rows
+    try:
+        plan = mixing.mixed(many, mixing.text_form())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_no_rows_and_null_rows(hollow, scratch):
     for table, n in zip(hollow, (0, 2)):
         assert line_rules.judge(table).filter("NOT kept").count() == n

@@ -86,11 +86,21 @@ def test_late_rows_always_count(replay, tiny):
     assert_same_rows(weblog.minute_counts_stream(stream, run), weblog.MINUTE_TRAFFIC_SQL, tiny)
 
 
-def test_early_results_fire_on_the_timer(spark, replay, tiny):
+def test_early_results_fire_on_the_timer(replay, tiny, monkeypatch):
+    """Spark fires once at the start and then at full multiples of the interval, so each firing has an interval of its own."""
     stream, run = replay("taxi_points", "event_ts")
+    drain, progress = runner.drain, []
+
+    def watched(*queries):
+        drain(*queries)
+        progress.extend([p for p in q.recentProgress if p.numInputRows] for q in queries)
+
+    monkeypatch.setattr(runner, "drain", watched)
     assert_same_rows(taxi.trigger_panes_stream(stream, run, "3 seconds"), taxi.TRIGGER_PANES_SQL, tiny)
-    written = sorted(os.stat(f"{run}/disc/batch_id={i}").st_mtime for i in range(3))
-    assert all(b - a > 1.5 for a, b in zip(written, written[1:]))
+    assert len(progress) == 2
+    for firings in progress:
+        intervals = [dt.datetime.fromisoformat(p.timestamp).timestamp() // 3 for p in firings]
+        assert len(intervals) == 3 and intervals == sorted(set(intervals))
 
 
 def test_live_delays_do_not_depend_on_arrival_order(spark, replay, tiny):
